@@ -63,3 +63,33 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -
     """
     w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
+
+
+def asc(c: Column | str, nulls_last: bool = False) -> list[Column]:
+    """Sort-key parts for an ascending order (nulls first unless ``nulls_last``)."""
+    col = F.col(c) if isinstance(c, str) else c
+    return [col.isNull(), col] if nulls_last else [col]
+
+
+def desc_time(c: Column | str) -> list[Column]:
+    """Sort-key part for a descending timestamp, nulls last (as an ascending key)."""
+    col = F.col(c) if isinstance(c, str) else c
+    return [col.isNull(), -F.unix_micros(col)]
+
+
+def desc_number(c: Column | str) -> list[Column]:
+    """Sort-key part for a descending number, nulls last (as an ascending key)."""
+    col = F.col(c) if isinstance(c, str) else c
+    return [col.isNull(), -col.cast("decimal(38,0)")]
+
+
+def least_by(df: DataFrame, keys: Sequence[str], sort_key: Sequence[Column], payload: Sequence[str]) -> DataFrame:
+    """One row per key: the row whose ``sort_key`` parts are least (ascending, nulls first).
+
+    Descending or nulls-last orders are expressed through ``asc``,
+    ``desc_time`` and ``desc_number``; the result stays a partial aggregate.
+    """
+    parts = [p.alias(f"k{i}") for i, p in enumerate(sort_key)]
+    vals = [F.col(c).alias(f"v{i}") for i, c in enumerate(payload)]
+    agg = df.groupBy(*keys).agg(F.min(F.struct(*parts, *vals)).alias("_best"))
+    return agg.select(*keys, *[F.col(f"_best.v{i}").alias(c) for i, c in enumerate(payload)])

@@ -35,3 +35,21 @@ def read_endpoints(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def read_responses(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "fetch_responses")
+
+
+def read_feed_if_present(spark: SparkSession, base_dir: str, feed: str) -> DataFrame | None:
+    """The feed's raw table, or None when it is missing or holds no rows.
+
+    Any other read error propagates: only an absent feed is skipped.
+    """
+    from pyspark.errors import AnalysisException
+
+    try:
+        df = read_feed(spark, base_dir, feed)
+    except AnalysisException as exc:
+        if exc.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+    if df.isEmpty():
+        return None
+    return df

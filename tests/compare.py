@@ -12,11 +12,38 @@ RAW_TABLES = ["bikepoint_raw", "arrivals_raw", "tubestatus_raw", "feed_endpoints
 
 
 def duckdb_frame(sql: str, raw_dir: str) -> pd.DataFrame:
+    """Run DuckDB SQL over the raw tables; timestamps and dates come back as ISO text."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in RAW_TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{raw_dir}/{t}.parquet')")
-    return con.execute(sql).fetch_df()
+    con.execute(f"CREATE TEMP VIEW _result AS {sql}")
+    cols = con.execute("DESCRIBE _result").fetchall()
+    exprs = []
+    for name, typ, *_ in cols:
+        q = f'"{name}"'
+        if typ.startswith("TIMESTAMP"):
+            exprs.append(f"strftime({q}, '%Y-%m-%dT%H:%M:%S.%f') AS {q}")
+        elif typ == "DATE":
+            exprs.append(f"strftime({q}, '%Y-%m-%d') AS {q}")
+        else:
+            exprs.append(q)
+    return con.execute(f"SELECT {', '.join(exprs)} FROM _result").fetch_df()
+
+
+def spark_frame(df) -> pd.DataFrame:
+    """Collect a Spark result; timestamps and dates are rendered as ISO text first."""
+    from pyspark.sql import functions as F
+
+    exprs = []
+    for name, typ in df.dtypes:
+        if typ.startswith("timestamp"):
+            exprs.append(F.date_format(F.col(name), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").alias(name))
+        elif typ == "date":
+            exprs.append(F.date_format(F.col(name), "yyyy-MM-dd").alias(name))
+        else:
+            exprs.append(F.col(name))
+    return df.select(*exprs).toPandas()
 
 
 def _norm(v):
@@ -48,6 +75,10 @@ def _norm(v):
         return None
     if isinstance(v, bool):
         return v
+    if isinstance(v, str) and len(v) >= 8 and v[:1].isdigit():
+        head, sep, rest = v.partition("-")
+        if sep and head.isdigit() and len(head) < 4 and rest[:2].isdigit():
+            return head.zfill(4) + sep + rest
     if isinstance(v, int):
         return v
     return v
@@ -61,7 +92,7 @@ def rows(df: pd.DataFrame, columns: list[str]) -> list[tuple]:
 
 
 def assert_same_rows(spark_df, expected: pd.DataFrame, label: str = "") -> None:
-    got = spark_df.toPandas()
+    got = spark_frame(spark_df)
     cols = list(spark_df.columns)
     assert list(expected.columns) == cols, f"{label}: columns {list(expected.columns)} != {cols}"
     a, b = rows(got, cols), rows(expected, cols)
