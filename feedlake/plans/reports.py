@@ -19,7 +19,8 @@ from feedlake.marts import status as st
 from feedlake.operators.dedupe import asc, desc_time, least_by
 from feedlake.operators.intervals import covered_hours, merge_closed_intervals
 from feedlake.operators.sequences import consecutive_pairs, ordered_gaps
-from feedlake.session import ensure_utc
+from feedlake.session import ensure_utc, new_work_dir
+from feedlake.sinks.merge import merge_name_history, name_observations
 from feedlake.sources.raw import read_feed
 
 # Greatest gap, in seconds, between two consecutive predicted visits of a
@@ -414,25 +415,7 @@ def status_disruption_hours(spark: SparkSession, raw_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- history
 
 
-def name_versions(raw: DataFrame) -> DataFrame:
-    """Station name versions: one per continuous stretch of snapshots with the same name."""
-    named = raw.filter(F.col("id").isNotNull() & F.col("commonName").isNotNull()).groupBy(
-        F.col("id").alias("station_id"), "snapshot_ts"
-    ).agg(F.min("commonName").alias("station_name"))
-    w = Window.partitionBy("station_id").orderBy("snapshot_ts")
-    starts = named.withColumn("_prev", F.lag("station_name").over(w)).filter(
-        F.col("_prev").isNull() | (F.col("_prev") != F.col("station_name"))
-    )
-    return starts.select(
-        "station_id",
-        F.row_number().over(w).cast("int").alias("version"),
-        "station_name",
-        F.col("snapshot_ts").alias("valid_from"),
-        F.lead("snapshot_ts").over(w).alias("valid_to"),
-    ).withColumn("is_current", F.col("valid_to").isNull())
-
-
-
-def station_name_history(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Slowly changing history of bike station names."""
-    return name_versions(_raw(spark, raw_dir, "bikepoint"))
+def station_name_history(spark: SparkSession, raw_dir: str, history_path: str | None = None) -> DataFrame:
+    """Slowly changing history of bike station names, merged into a stored history table."""
+    path = history_path or f"{new_work_dir(spark, 'history')}/station_name_history"
+    return merge_name_history(spark, name_observations(_raw(spark, raw_dir, "bikepoint")), path)

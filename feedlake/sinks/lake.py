@@ -77,6 +77,11 @@ def unseen_rows(spark: SparkSession, batch: DataFrame, path: str) -> DataFrame:
     return batch.join(stored.select("id"), "id", "left_anti").select(*cols)
 
 
+def insert_set(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    """The rows a load of ``df`` into ``path`` would append: hashed, one per id, not yet stored."""
+    return unseen_rows(spark, distinct_ids(df), path)
+
+
 def append_unseen(spark: SparkSession, df: DataFrame, path: str, feed: str, table: str) -> LoadCount:
     """Load one table: hash, de-duplicate, count, anti-join, count, append (only if anything is new)."""
     batch = distinct_ids(df).persist(StorageLevel.MEMORY_AND_DISK)

@@ -14,6 +14,7 @@ PLAN_MODULES = [
     "feedlake.plans.reports",
     "feedlake.plans.inventory",
     "feedlake.plans.fetching",
+    "feedlake.plans.integrity",
 ]
 
 
