@@ -7,6 +7,8 @@ least untruncated ``expectedArrival`` text, then the output columns.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,9 +19,10 @@ from feedlake.operators.timedim import hour_dimension
 FACT_COLUMNS = ["fact_arrival_id", "station_id", "vehicle_id", "time_to_station", "line_id", "time_id"]
 
 
-def predictions(raw: DataFrame) -> DataFrame:
+def predictions(raw: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """The columns the mart uses, renamed to table names."""
     return raw.select(
+        *[c for c in scope if c != "snapshot_ts"],
         "snapshot_ts",
         F.col("id").alias("fact_arrival_id"),
         F.col("naptanId").alias("station_id"),
@@ -33,50 +36,52 @@ def predictions(raw: DataFrame) -> DataFrame:
     )
 
 
-def dim_vehicle(pred: DataFrame) -> DataFrame:
-    return pred.select("vehicle_id").filter(F.col("vehicle_id").isNotNull()).distinct()
+def dim_vehicle(pred: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    return pred.select(*scope, "vehicle_id").filter(F.col("vehicle_id").isNotNull()).distinct()
 
 
-def dim_line(pred: DataFrame) -> DataFrame:
+def dim_line(pred: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     return earliest_per_key(
-        pred.select("line_id", "line_name", "mode", "snapshot_ts", "expected_arrival"),
-        ["line_id"],
+        pred.select(*scope, "line_id", "line_name", "mode", "snapshot_ts", "expected_arrival"),
+        [*scope, "line_id"],
         ["snapshot_ts", "expected_arrival", "line_name", "mode"],
         payload=["line_name", "mode"],
     )
 
 
-def dim_station(pred: DataFrame) -> DataFrame:
+def dim_station(pred: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     return earliest_per_key(
-        pred.select("station_id", "station_name", "snapshot_ts", "expected_arrival"),
-        ["station_id"],
+        pred.select(*scope, "station_id", "station_name", "snapshot_ts", "expected_arrival"),
+        [*scope, "station_id"],
         ["snapshot_ts", "expected_arrival", "station_name"],
         payload=["station_name"],
     )
 
 
-def dim_time(pred: DataFrame) -> DataFrame:
+def dim_time(pred: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Hours of every predicted arrival, before predictions are de-duplicated (date last)."""
-    return hour_dimension(pred, iso_instant("expected_arrival"), date_first=False)
+    return hour_dimension(pred, iso_instant("expected_arrival"), date_first=False, scope=scope)
 
 
-def earliest_predictions(pred: DataFrame) -> DataFrame:
+def earliest_predictions(pred: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """The surviving row of each prediction id, still carrying its untruncated time text."""
     payload = ["snapshot_ts", "expected_arrival", "station_id", "vehicle_id", "time_to_station", "line_id"]
-    return earliest_per_key(pred.select("fact_arrival_id", *payload), ["fact_arrival_id"], payload, payload=payload)
+    return earliest_per_key(
+        pred.select(*scope, "fact_arrival_id", *payload), [*scope, "fact_arrival_id"], payload, payload=payload
+    )
 
 
-def fact_arrival(pred: DataFrame) -> DataFrame:
-    chosen = earliest_predictions(pred)
-    return chosen.withColumn("time_id", hour_key(iso_instant("expected_arrival"))).select(*FACT_COLUMNS)
+def fact_arrival(pred: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    chosen = earliest_predictions(pred, scope)
+    return chosen.withColumn("time_id", hour_key(iso_instant("expected_arrival"))).select(*scope, *FACT_COLUMNS)
 
 
-def arrivals_mart(raw: DataFrame) -> dict[str, DataFrame]:
-    pred = predictions(raw)
+def arrivals_mart(raw: DataFrame, scope: Sequence[str] = ()) -> dict[str, DataFrame]:
+    pred = predictions(raw, scope)
     return {
-        "dim_vehicle": dim_vehicle(pred),
-        "dim_line": dim_line(pred),
-        "dim_station": dim_station(pred),
-        "dim_time": dim_time(pred),
-        "fact_arrival": fact_arrival(pred),
+        "dim_vehicle": dim_vehicle(pred, scope),
+        "dim_line": dim_line(pred, scope),
+        "dim_station": dim_station(pred, scope),
+        "dim_time": dim_time(pred, scope),
+        "fact_arrival": fact_arrival(pred, scope),
     }

@@ -8,6 +8,8 @@ cleansed, and sampled once per station and hour.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -39,15 +41,18 @@ FACT_COLUMNS = ["station_id", "bikes", "empty_docks", "total_docks", "standard_b
 REJECT_REASONS = ["missing_field", "duplicate", "not_integer", "negative", "unbalanced"]
 
 
-def explode_properties(raw: DataFrame) -> DataFrame:
+def explode_properties(raw: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """One row per property element; a null or empty bag gives no rows."""
+    extra = [c for c in scope if c not in ("snapshot_file", "snapshot_ts")]
     return raw.select(
+        *extra,
         "snapshot_file",
         "snapshot_ts",
         F.col("id").alias("station_id"),
         F.col("commonName").alias("station_name"),
         F.explode("additionalProperties").alias("p"),
     ).select(
+        *extra,
         "snapshot_file",
         "snapshot_ts",
         "station_id",
@@ -58,21 +63,26 @@ def explode_properties(raw: DataFrame) -> DataFrame:
     )
 
 
-def pivot_readings(properties: DataFrame) -> DataFrame:
-    """One reading per (station_id, station_name, modified) with the six fields as text."""
+def pivot_readings(properties: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """One reading per (station_id, station_name, modified) with the six fields as text.
+
+    With a ``scope`` (such as the snapshot file), readings are formed within
+    each scope value only.
+    """
+    scope = list(scope)
     pivoted = pivot_first_value(
-        properties.select("snapshot_ts", *READING_KEY, "key", "value"),
-        READING_KEY,
+        properties.select(*scope, "snapshot_ts", *READING_KEY, "key", "value"),
+        [*scope, *READING_KEY],
         "key",
         "value",
         PROPERTY_KEYS,
         READING_FIELDS,
         "snapshot_ts",
     )
-    return pivoted.select(*READING_KEY, "snapshot_ts", *READING_FIELDS)
+    return pivoted.select(*scope, *READING_KEY, "snapshot_ts", *READING_FIELDS)
 
 
-def classify_readings(pivoted: DataFrame) -> DataFrame:
+def classify_readings(pivoted: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Pivoted readings with integer counts and ``reason`` (null when the reading is valid).
 
     Checks run in order: required fields, one reading per (station_id,
@@ -84,7 +94,7 @@ def classify_readings(pivoted: DataFrame) -> DataFrame:
     complete = F.lit(True)
     for c in required:
         complete = complete & F.col(c).isNotNull()
-    by_reading = Window.partitionBy("station_id", "modified").orderBy(
+    by_reading = Window.partitionBy(*scope, "station_id", "modified").orderBy(
         F.when(complete, 0).otherwise(1), "snapshot_ts", "station_name"
     )
     typed = pivoted.withColumn("_complete", complete).withColumn("_rank", F.row_number().over(by_reading))
@@ -107,9 +117,9 @@ def classify_readings(pivoted: DataFrame) -> DataFrame:
     return typed.withColumn("reason", reason).drop("_complete", "_rank")
 
 
-def valid_readings(pivoted: DataFrame) -> DataFrame:
+def valid_readings(pivoted: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Readings that pass every check, with integer counts."""
-    return classify_readings(pivoted).filter(F.col("reason").isNull()).select(*VALID_COLUMNS)
+    return classify_readings(pivoted, scope).filter(F.col("reason").isNull()).select(*scope, *VALID_COLUMNS)
 
 
 def reading_rejects(pivoted: DataFrame) -> DataFrame:
@@ -121,32 +131,32 @@ def reading_rejects(pivoted: DataFrame) -> DataFrame:
     )
 
 
-def dim_station(valid: DataFrame) -> DataFrame:
+def dim_station(valid: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Stations with a valid reading; the name of the earliest reading wins."""
     return earliest_per_key(
-        valid.select("station_id", "station_name", "snapshot_ts", "modified"),
-        ["station_id"],
+        valid.select(*scope, "station_id", "station_name", "snapshot_ts", "modified"),
+        [*scope, "station_id"],
         ["snapshot_ts", "modified", "station_name"],
         payload=["station_name"],
     )
 
 
-def dim_time(valid: DataFrame) -> DataFrame:
+def dim_time(valid: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Hours in which valid readings were reported (date first)."""
-    return hour_dimension(valid, iso_instant("modified"), date_first=True)
+    return hour_dimension(valid, iso_instant("modified"), date_first=True, scope=scope)
 
 
-def fact_bike(valid: DataFrame) -> DataFrame:
+def fact_bike(valid: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """One sampled reading per station and hour (the earliest), unsorted."""
     keyed = valid.withColumn("time_id", hour_key(iso_instant("modified")))
     counts = FACT_COLUMNS[1:-1]
     chosen = earliest_per_key(
-        keyed.select("station_id", "time_id", "snapshot_ts", "modified", *counts),
-        ["station_id", "time_id"],
+        keyed.select(*scope, "station_id", "time_id", "snapshot_ts", "modified", *counts),
+        [*scope, "station_id", "time_id"],
         ["snapshot_ts", "modified", *counts],
         payload=counts,
     )
-    return chosen.select(*FACT_COLUMNS)
+    return chosen.select(*scope, *FACT_COLUMNS)
 
 
 def sorted_fact_bike(valid: DataFrame) -> DataFrame:
@@ -154,12 +164,14 @@ def sorted_fact_bike(valid: DataFrame) -> DataFrame:
     return fact_bike(valid).orderBy("time_id")
 
 
-def bike_readings(raw: DataFrame) -> DataFrame:
+def bike_readings(raw: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Raw bike records -> valid readings."""
-    return valid_readings(pivot_readings(explode_properties(raw)))
+    return valid_readings(pivot_readings(explode_properties(raw, scope), scope), scope)
 
 
-def bike_mart(raw: DataFrame) -> dict[str, DataFrame]:
+def bike_mart(raw: DataFrame, scope: Sequence[str] = ()) -> dict[str, DataFrame]:
     """The three bike tables over one shared reading base."""
-    valid = bike_readings(raw)
-    return {"dim_station": dim_station(valid), "dim_time": dim_time(valid), "fact_bike": fact_bike(valid)}
+    valid = bike_readings(raw, scope)
+    return {
+        "dim_station": dim_station(valid, scope), "dim_time": dim_time(valid, scope), "fact_bike": fact_bike(valid, scope),
+    }
