@@ -17,6 +17,7 @@ from feedlake.marts import arrivals as arr
 from feedlake.marts import bikes
 from feedlake.marts import status as st
 from feedlake.operators.dedupe import asc, desc_time, least_by
+from feedlake.operators.graph import connected_components
 from feedlake.operators.intervals import covered_hours, merge_closed_intervals
 from feedlake.operators.sequences import consecutive_pairs, ordered_gaps
 from feedlake.session import ensure_utc, new_work_dir
@@ -182,6 +183,13 @@ def arrivals_vehicle_stop_links(spark: SparkSession, raw_dir: str) -> DataFrame:
     return vehicle_links(_raw(spark, raw_dir, "arrivals"))
 
 
+def stop_network_components(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Connected groups of stops joined by vehicle links, each labelled by its least stop id."""
+    links = vehicle_links(_raw(spark, raw_dir, "arrivals"))
+    comps = connected_components(links, "from_stop", "to_stop")
+    return comps.select(F.col("node").alias("stop_id"), "component")
+
+
 def arrivals_vehicles_per_line_approx(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Approximate distinct vehicles per line and day (HyperLogLog++), with exact row counts."""
     raw = _raw(spark, raw_dir, "arrivals")
