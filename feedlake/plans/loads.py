@@ -1,15 +1,16 @@
 """Build the marts from raw feeds and load them into the lake.
 
 ``load_marts`` is the multi-table load: each present feed's mart is built
-over one persisted base and its tables are appended in order, dimensions
-before the fact, so a rerun after a failure completes the missing tables
-without duplicating the others.  Absent feeds are skipped with a warning.
+over one persisted base and its tables are appended, dimensions before the
+fact, so a rerun after a failure completes the missing tables without
+duplicating the others.  Absent feeds are skipped with a warning.
 """
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,6 +24,19 @@ from feedlake.sources.raw import FEEDS, read_feed_if_present
 log = logging.getLogger(__name__)
 
 
+def _load_feed(spark: SparkSession, feed: str, raw: DataFrame, lake_root: str, order: list[str]) -> list[LoadCount]:
+    """Load one feed's tables: its dimensions concurrently, then its fact once they are written."""
+    with persisted_mart(feed, raw) as mart:
+        dims = [t for t in order if not t.startswith("fact")]
+        facts = [t for t in order if t.startswith("fact")]
+        with ThreadPoolExecutor(max_workers=max(1, len(dims))) as pool:
+            futures = [pool.submit(load_tables, spark, feed, mart, lake_root, [t]) for t in dims]
+            counts = [c for f in futures for c in f.result()]
+        counts.extend(load_tables(spark, feed, mart, lake_root, facts))
+    by_order = {t: i for i, t in enumerate(order)}
+    return sorted(counts, key=lambda c: by_order[c.table_name])
+
+
 def load_marts(
     spark: SparkSession,
     raw_feeds: Mapping[str, DataFrame | None],
@@ -31,19 +45,23 @@ def load_marts(
 ) -> list[LoadCount]:
     """Build and load each present feed's mart; returns one count per loaded table.
 
-    ``tables`` limits the load to those table names (all when None).
+    Feeds load concurrently (separate Spark jobs sharing the executors); within
+    a feed, dimensions are written before the fact, so a run that stops midway
+    leaves no fact row whose dimensions were not attempted.  ``tables`` limits
+    the load to those table names (all when None).
     """
     ensure_utc(spark)
     wanted = set(tables) if tables is not None else None
-    counts: list[LoadCount] = []
+    present = []
     for feed in FEEDS:
-        raw = raw_feeds.get(feed)
-        if raw is None:
+        if raw_feeds.get(feed) is None:
             log.warning("feed %s is absent; its mart is skipped", feed)
             continue
         order = [t for t in MART_TABLES[feed] if wanted is None or t in wanted]
-        with persisted_mart(feed, raw) as mart:
-            counts.extend(load_tables(spark, feed, mart, lake_root, order))
+        present.append((feed, order))
+    with ThreadPoolExecutor(max_workers=max(1, len(present))) as pool:
+        futures = [pool.submit(_load_feed, spark, feed, raw_feeds[feed], lake_root, order) for feed, order in present]
+        counts = [c for f in futures for c in f.result()]
     register_stored_views(spark, lake_root)
     return counts
 

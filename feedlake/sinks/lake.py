@@ -19,6 +19,7 @@ from dataclasses import dataclass
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedlake.functions.hashing import row_hash
 from feedlake.operators.dedupe import earliest_per_key
@@ -82,20 +83,37 @@ def insert_set(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     return unseen_rows(spark, distinct_ids(df), path)
 
 
+def flag_unseen(spark: SparkSession, batch: DataFrame, path: str) -> DataFrame:
+    """The id-bearing batch with ``_new``: true where the id is not stored at ``path``.
+
+    Stored ids are de-duplicated first, so the left join cannot multiply rows
+    and both sides arrive partitioned on ``id``.
+    """
+    stored = read_stored(spark, path)
+    if stored is None:
+        return batch.withColumn("_new", F.lit(True))
+    seen = stored.select("id").dropDuplicates(["id"]).withColumn("_seen", F.lit(True))
+    return batch.join(seen, "id", "left").withColumn("_new", F.col("_seen").isNull()).drop("_seen")
+
+
 def append_unseen(spark: SparkSession, df: DataFrame, path: str, feed: str, table: str) -> LoadCount:
-    """Load one table: hash, de-duplicate, count, anti-join, count, append (only if anything is new)."""
-    batch = distinct_ids(df).persist(StorageLevel.MEMORY_AND_DISK)
+    """Load one table: hash, de-duplicate, flag stored ids, count both, append the new rows.
+
+    Two actions per table: one aggregate for both counts over the persisted,
+    flagged batch, and the append itself, skipped when nothing is new.
+    """
+    cols = list(df.columns)
+    flagged = flag_unseen(spark, distinct_ids(df), path).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        batch_rows = batch.count()
-        new = unseen_rows(spark, batch, path).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            new_rows = new.count()
-            if new_rows:
-                new.sortWithinPartitions("id").write.mode("append").option("compression", "snappy").parquet(path)
-        finally:
-            new.unpersist()
+        totals = flagged.agg(
+            F.count("*").alias("batch_rows"), F.coalesce(F.sum(F.col("_new").cast("long")), F.lit(0)).alias("new_rows")
+        ).first()
+        batch_rows, new_rows = int(totals["batch_rows"]), int(totals["new_rows"])
+        if new_rows:
+            new = flagged.filter(F.col("_new")).select(*cols, "id")
+            new.sortWithinPartitions("id").write.mode("append").option("compression", "snappy").parquet(path)
     finally:
-        batch.unpersist()
+        flagged.unpersist()
     log.info("%s/%s: batch %d, new %d", feed, table, batch_rows, new_rows)
     return LoadCount(feed, table, batch_rows, new_rows)
 
