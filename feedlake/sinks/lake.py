@@ -127,7 +127,7 @@ def load_tables(
 ) -> list[LoadCount]:
     """Load the tables of one mart in order (dimensions before facts)."""
     counts = []
-    for table in order or list(tables):
+    for table in (list(tables) if order is None else order):
         if table not in tables:
             continue
         counts.append(append_unseen(spark, tables[table], table_location(lake_root, feed, table), feed, table))
