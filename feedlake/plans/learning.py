@@ -102,10 +102,11 @@ def _lead_bucket(lead: F.Column) -> F.Column:
     return F.when(lead < 0, F.lit("past")).otherwise(expr)
 
 
-def prediction_errors(raw: DataFrame) -> DataFrame:
+def prediction_errors(raw: DataFrame, with_stop: bool = False) -> DataFrame:
     """Every earlier prediction of a visit with its error against the visit's last prediction."""
+    stop = [F.col("naptanId").alias("naptan_id")] if with_stop else []
     rows = raw.select(
-        "id", "lineId", "snapshot_ts", iso_instant("expectedArrival").alias("expected")
+        "id", "lineId", *stop, "snapshot_ts", iso_instant("expectedArrival").alias("expected")
     ).filter(
         F.col("id").isNotNull() & F.col("lineId").isNotNull() & (F.year("expected") >= FIRST_USABLE_YEAR)
     ).distinct()
@@ -115,6 +116,7 @@ def prediction_errors(raw: DataFrame) -> DataFrame:
     earlier = rows.join(final, "id").filter(F.col("snapshot_ts") < F.col("final_snapshot"))
     lead = F.unix_seconds("expected") - F.unix_seconds("snapshot_ts")
     return earlier.select(
+        *(["naptan_id"] if with_stop else []),
         F.col("lineId").alias("line_id"),
         _lead_bucket(lead).alias("lead_bucket"),
         F.to_date("snapshot_ts").alias("snapshot_date"),
@@ -152,3 +154,15 @@ def arrival_time_correction(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Per line and lead time, how far early predictions miss the last one, and the corrected error."""
     ensure_utc(spark)
     return score_correction(prediction_errors(read_feed(spark, raw_dir, "arrivals")))
+
+
+def arrivals_prediction_accuracy(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """How far earlier predictions miss each visit's last prediction, per stop, line and lead time."""
+    ensure_utc(spark)
+    errors = prediction_errors(read_feed(spark, raw_dir, "arrivals"), with_stop=True)
+    return errors.groupBy("naptan_id", "line_id", "lead_bucket").agg(
+        F.count("*").alias("predictions"),
+        F.avg(F.abs("error_seconds")).alias("mae_seconds"),
+        F.avg("error_seconds").alias("mean_error_seconds"),
+        F.max(F.abs("error_seconds")).alias("max_abs_error_seconds"),
+    )

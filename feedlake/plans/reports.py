@@ -342,6 +342,25 @@ def bike_station_missing_hours(spark: SparkSession, raw_dir: str) -> DataFrame:
     )
 
 
+def bike_station_turnover(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per station and day, how much the bike count moved between consecutive valid readings.
+
+    Readings are ordered by their parsed report time within each station and
+    UTC day; ``bikes_taken`` and ``bikes_returned`` sum the decreases and
+    increases of the bike count, a proxy for rentals and returns.
+    """
+    valid = bikes.bike_readings(_raw(spark, raw_dir, "bikepoint"))
+    at = iso_instant("modified")
+    rows = valid.filter(at.isNotNull()).select("station_id", at.alias("_at"), F.to_date(at).alias("date"), "modified", "bikes")
+    w = Window.partitionBy("station_id", "date").orderBy("_at", "modified")
+    delta = rows.withColumn("_d", F.col("bikes").cast("long") - F.lag("bikes").over(w).cast("long"))
+    return delta.groupBy("station_id", "date").agg(
+        F.count("*").alias("readings"),
+        F.coalesce(F.sum(F.when(F.col("_d") < 0, -F.col("_d"))), F.lit(0)).cast("long").alias("bikes_taken"),
+        F.coalesce(F.sum(F.when(F.col("_d") > 0, F.col("_d"))), F.lit(0)).cast("long").alias("bikes_returned"),
+    )
+
+
 # ---------------------------------------------------------------- status
 
 

@@ -15,6 +15,7 @@ PLAN_MODULES = [
     "feedlake.plans.inventory",
     "feedlake.plans.fetching",
     "feedlake.plans.integrity",
+    "feedlake.plans.learning",
 ]
 
 

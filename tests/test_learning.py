@@ -47,3 +47,19 @@ def test_forecast_scores_held_out_day(spark):
     assert r.test_hours == 24
     assert r.profile_mae < 1e-9
     assert r.model_mae < r.persistence_mae
+
+
+def test_prediction_accuracy_per_stop(spark):
+    # made-up visits: stop A's early predictions miss by 60 s, stop B's by 120 s
+    base = dt.datetime(2026, 3, 2, 8, 0, tzinfo=dt.timezone.utc)
+    rows = []
+    for stop, miss in (("A", 60), ("B", 120)):
+        for visit in range(5):
+            final = base + dt.timedelta(minutes=30 + visit)
+            rows.append((f"{stop}{visit}", "L", stop, base, (final - dt.timedelta(seconds=miss)).strftime("%Y-%m-%dT%H:%M:%SZ")))
+            rows.append((f"{stop}{visit}", "L", stop, base + dt.timedelta(minutes=20), final.strftime("%Y-%m-%dT%H:%M:%SZ")))
+    raw = spark.createDataFrame(rows, "id string, lineId string, naptanId string, snapshot_ts timestamp, expectedArrival string")
+    errors = learning.prediction_errors(raw, with_stop=True)
+    got = {r.naptan_id: r for r in errors.groupBy("naptan_id").agg({"error_seconds": "avg", "*": "count"}).collect()}
+    assert got["A"]["avg(error_seconds)"] == 60 and got["B"]["avg(error_seconds)"] == 120
+    assert got["A"]["count(1)"] == 5
