@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from feedlake.operators.keyjoin import rows_with_unseen_keys
+
 from feedlake.streaming.sources import raw_file_stream
 
 WINDOW = "15 minutes"
@@ -35,12 +37,16 @@ class WindowCountWriter:
             rows.groupBy(*KEY).agg(F.count("*").alias("rows")).write.mode("overwrite").parquet(
                 f"{self.root}/rows/epoch={epoch_id:012d}"
             )
-            ids = rows.filter(F.col("id").isNotNull()).select(*KEY, "id").distinct()
-            stored = read_stored_ids(spark, f"{self.root}/ids")
-            if stored is not None:
-                cond = [ids[k].eqNullSafe(stored[k]) for k in (*KEY, "id")]
-                ids = ids.join(stored, cond, "left_anti")
-            ids.write.mode("append").parquet(f"{self.root}/ids")
+            ids = rows.filter(F.col("id").isNotNull()).select(*KEY, "id").distinct().persist(StorageLevel.MEMORY_AND_DISK)
+            try:
+                stored = read_stored_ids(spark, f"{self.root}/ids")
+                n = ids.count()
+                if stored is not None and n:
+                    ids = rows_with_unseen_keys(ids, stored, [*KEY, "id"], n)
+                if n:
+                    ids.write.mode("append").parquet(f"{self.root}/ids")
+            finally:
+                ids.unpersist()
         finally:
             rows.unpersist()
 
