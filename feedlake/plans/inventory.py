@@ -153,18 +153,33 @@ def _content_fingerprints(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def resaved_snapshot_files(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Files that re-save an earlier file of the same source: same records, captured 1-60 s later."""
+    """Files that re-save an earlier file of the same source: same records, captured 1-60 s later.
+
+    Files are joined on source, content fingerprint and capture minute (each
+    file looks in the one or two minutes its originals can fall in), so even
+    thousands of identical copies only meet their neighbours in time, never
+    all of each other.
+    """
     fp = _content_fingerprints(spark, raw_dir)
-    f = fp.alias("f")
-    g = fp.alias("g")
+    minute = F.lit(60)
+    f = fp.select(
+        *[F.col(c).alias(f"f_{c}") for c in fp.columns],
+        F.explode(F.sequence(
+            F.floor((F.unix_seconds("snapshot_ts") - RESAVE_MAX_SECONDS) / minute),
+            F.floor((F.unix_seconds("snapshot_ts") - RESAVE_MIN_SECONDS) / minute),
+        )).alias("_minute"),
+    ).alias("f")
+    g = fp.withColumn("_minute", F.floor(F.unix_seconds("snapshot_ts") / minute)).alias("g")
     cond = [
-        F.col("f.feed") == F.col("g.feed"), F.col("f.folder").eqNullSafe(F.col("g.folder")),
-        F.col("f.records") == F.col("g.records"), F.col("f.s1") == F.col("g.s1"), F.col("f.s2") == F.col("g.s2"),
-        F.col("f.snapshot_file") != F.col("g.snapshot_file"),
+        F.col("f.f_feed") == F.col("g.feed"), F.col("f.f_folder").eqNullSafe(F.col("g.folder")),
+        F.col("f.f_records") == F.col("g.records"), F.col("f.f_s1") == F.col("g.s1"), F.col("f.f_s2") == F.col("g.s2"),
+        F.col("f._minute") == F.col("g._minute"), F.col("f.f_snapshot_file") != F.col("g.snapshot_file"),
     ]
-    gap = F.unix_micros(F.col("f.snapshot_ts")) - F.unix_micros(F.col("g.snapshot_ts"))
+    gap = F.unix_micros(F.col("f.f_snapshot_ts")) - F.unix_micros(F.col("g.snapshot_ts"))
     pairs = f.join(g, cond).filter((gap >= RESAVE_MIN_SECONDS * 1_000_000) & (gap <= RESAVE_MAX_SECONDS * 1_000_000))
-    best = pairs.groupBy(F.col("f.feed").alias("feed"), F.col("f.snapshot_file").alias("snapshot_file"), F.col("f.records").alias("records")).agg(
+    best = pairs.groupBy(
+        F.col("f.f_feed").alias("feed"), F.col("f.f_snapshot_file").alias("snapshot_file"), F.col("f.f_records").alias("records")
+    ).agg(
         F.min(F.struct(F.col("g.snapshot_ts").alias("ts"), F.col("g.snapshot_file").alias("file"))).alias("_orig")
     )
     return best.select("feed", "snapshot_file", F.col("_orig.file").alias("original_file"), "records")

@@ -19,7 +19,7 @@ from feedlake.marts import status as st
 from feedlake.operators.dedupe import asc, desc_time, least_by
 from feedlake.operators.graph import connected_components
 from feedlake.operators.intervals import covered_hours, merge_closed_intervals
-from feedlake.operators.sequences import consecutive_pairs, ordered_gaps
+from feedlake.operators.sequences import consecutive_pairs
 from feedlake.session import ensure_utc, new_work_dir
 from feedlake.sinks.merge import merge_name_history, name_observations
 from feedlake.sources.raw import read_feed
@@ -133,16 +133,24 @@ def arrivals_prediction_latest(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def arrivals_stop_headways(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Gaps between consecutive predicted visits per stop and line, from each visit's latest prediction."""
+    """Gaps between consecutive predicted visits per stop and line, from each visit's latest prediction.
+
+    Visits are ordered by expected arrival, then id, within each stop, line and
+    UTC day; pairs come from ``consecutive_pairs`` so a busy stop-line-day is
+    split into hourly pieces.
+    """
     latest = latest_predictions(_raw(spark, raw_dir, "arrivals")).filter(
         F.col("naptan_id").isNotNull() & F.col("line_id").isNotNull() & F.col("expected_arrival").isNotNull()
     ).withColumn("_date", F.to_date("expected_arrival"))
-    gaps = ordered_gaps(latest, ["naptan_id", "line_id", "_date"], "expected_arrival", "id")
-    return gaps.groupBy("naptan_id", "line_id").agg(
-        F.count("*").alias("visits"),
-        F.count("gap_seconds").alias("headways"),
-        F.avg("gap_seconds").alias("mean_headway_seconds"),
-        F.max("gap_seconds").alias("max_headway_seconds"),
+    visits = latest.groupBy("naptan_id", "line_id").agg(F.count("*").alias("visits"))
+    pairs = consecutive_pairs(latest, ["naptan_id", "line_id", "_date"], "expected_arrival", "id")
+    gap = F.unix_seconds("cur_expected_arrival") - F.unix_seconds("prev_expected_arrival")
+    gaps = pairs.groupBy("naptan_id", "line_id").agg(
+        F.count("*").alias("headways"), F.avg(gap).alias("mean_headway_seconds"), F.max(gap).alias("max_headway_seconds"),
+    )
+    return visits.join(gaps, ["naptan_id", "line_id"], "left").select(
+        "naptan_id", "line_id", "visits", F.coalesce("headways", F.lit(0)).cast("long").alias("headways"),
+        "mean_headway_seconds", "max_headway_seconds",
     )
 
 
@@ -171,7 +179,7 @@ def vehicle_links(raw: DataFrame) -> DataFrame:
         F.col("vehicle_id").isNotNull() & F.col("line_id").isNotNull() & F.col("station_id").isNotNull()
         & F.col("fact_arrival_id").isNotNull() & F.col("_at").isNotNull()
     )
-    pairs = consecutive_pairs(usable, ["vehicle_id", "line_id"], "_at", "fact_arrival_id", ["station_id"], LINK_MAX_GAP_SECONDS)
+    pairs = consecutive_pairs(usable, ["vehicle_id", "line_id"], "_at", "fact_arrival_id", ["station_id"])
     gap = F.unix_micros("cur__at") - F.unix_micros("prev__at")
     links = pairs.filter((F.col("prev_station_id") != F.col("cur_station_id")) & (gap <= LINK_MAX_GAP_SECONDS * 1_000_000))
     return links.groupBy("line_id", F.col("prev_station_id").alias("from_stop"), F.col("cur_station_id").alias("to_stop")).agg(
