@@ -23,23 +23,25 @@ def consecutive_pairs(
     df: DataFrame,
     group_cols: Sequence[str],
     time_col: str,
-    tie_col: str,
+    tie_col: str | None,
     carry: Sequence[str] = (),
     bucket_seconds: int = HOUR_SECONDS,
 ) -> DataFrame:
     """(group, prev_*, cur_*) for every row that has a predecessor in its group.
 
-    Rows are ordered by ``time_col`` then ``tie_col``.  Output columns: the
+    Rows are ordered by ``time_col`` then ``tie_col`` (None when times are
+    unique within a group).  Output columns: the
     group columns, then ``prev_<c>`` and ``cur_<c>`` for the time, tie and
     carried columns.
     """
     group_cols = list(group_cols)
-    cols = [time_col, tie_col, *carry]
+    cols = [time_col, *([tie_col] if tie_col else []), *carry]
+    order = [time_col, *([tie_col] if tie_col else [])]
     bucketed = df.select(*group_cols, *cols).withColumn(
         "_bucket", F.floor(F.unix_seconds(F.col(time_col)) / F.lit(bucket_seconds))
     )
     keys = [*group_cols, "_bucket"]
-    w = Window.partitionBy(*keys).orderBy(time_col, tie_col)
+    w = Window.partitionBy(*keys).orderBy(*order)
     within = bucketed.select(
         *keys,
         *[F.lag(c).over(w).alias(f"prev_{c}") for c in cols],

@@ -412,14 +412,22 @@ def status_latest_by_line(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def status_transitions(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """A row each time a line's set of status descriptions differs from its previous snapshot."""
+    """A row each time a line's set of status descriptions differs from its previous snapshot.
+
+    Change points come from bucketed consecutive pairs, so a line's whole
+    snapshot history is never ordered in one task.
+    """
     sets = _status_sets(_raw(spark, raw_dir, "tubestatus"))
-    w = Window.partitionBy("id").orderBy("snapshot_ts")
-    with_prev = sets.select(
-        F.col("id").alias("line_id"), "snapshot_ts", F.lag("statuses").over(w).alias("from_statuses"),
-        F.col("statuses").alias("to_statuses"), F.row_number().over(w).alias("_rn"),
+    pairs = consecutive_pairs(sets, ["id"], "snapshot_ts", None, ["statuses"], bucket_seconds=86400)
+    changes = pairs.filter(F.col("prev_statuses") != F.col("cur_statuses")).select(
+        F.col("id").alias("line_id"), F.col("cur_snapshot_ts").alias("snapshot_ts"),
+        F.col("prev_statuses").alias("from_statuses"), F.col("cur_statuses").alias("to_statuses"),
+    )
+    firsts = sets.groupBy("id").agg(F.min(F.struct("snapshot_ts", "statuses")).alias("_f")).select(
+        F.col("id").alias("line_id"), F.col("_f.snapshot_ts").alias("snapshot_ts"),
+        F.lit(None).cast("array<string>").alias("from_statuses"), F.col("_f.statuses").alias("to_statuses"),
     )
-    return with_prev.filter((F.col("_rn") == 1) | (F.col("from_statuses") != F.col("to_statuses"))).drop("_rn")
+    return firsts.unionByName(changes)
 
 
 def _parsed_periods(periods: DataFrame) -> DataFrame:

@@ -12,8 +12,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedlake.operators.dedupe import latest_per_key
+from feedlake.operators.sequences import consecutive_pairs
 from feedlake.session import checkpoint_root
 
+# Time bucket for ordering a station's snapshots (one window holds at most one day).
+DAY_SECONDS = 86400
 HISTORY_COLUMNS = ["station_id", "version", "station_name", "valid_from", "valid_to", "is_current"]
 
 
@@ -70,13 +73,28 @@ def name_observations(raw: DataFrame) -> DataFrame:
     ).agg(F.min("commonName").alias("station_name"))
 
 
-def versions_of(observations: DataFrame, base_version: F.Column | None = None) -> DataFrame:
-    """Versions: a new one at the first snapshot and wherever the name differs from the previous snapshot's."""
-    w = Window.partitionBy("station_id").orderBy("snapshot_ts")
-    starts = observations.withColumn("_prev", F.lag("station_name").over(w)).filter(
-        F.col("_prev").isNull() | (F.col("_prev") != F.col("station_name"))
+def versions_of(observations: DataFrame, base_versions: DataFrame | None = None) -> DataFrame:
+    """Versions: a new one at a station's first snapshot and wherever the name differs from the previous snapshot's.
+
+    Change points come from ``consecutive_pairs`` (bucketed, so one station's
+    long history is not ordered in a single task); only the few version starts
+    are then numbered per station.  ``base_versions`` (station_id, _base)
+    offsets the numbering of stations that already have versions.
+    """
+    pairs = consecutive_pairs(observations, ["station_id"], "snapshot_ts", None, ["station_name"], bucket_seconds=DAY_SECONDS)
+    changes = pairs.filter(F.col("prev_station_name") != F.col("cur_station_name")).select(
+        "station_id", F.col("cur_snapshot_ts").alias("snapshot_ts"), F.col("cur_station_name").alias("station_name")
+    )
+    firsts = observations.groupBy("station_id").agg(F.min(F.struct("snapshot_ts", "station_name")).alias("_f")).select(
+        "station_id", F.col("_f.snapshot_ts").alias("snapshot_ts"), F.col("_f.station_name").alias("station_name")
     )
-    offset = F.lit(0) if base_version is None else base_version
+    starts = firsts.unionByName(changes)
+    if base_versions is not None:
+        starts = starts.join(base_versions, "station_id", "left")
+        offset = F.coalesce(F.col("_base"), F.lit(0))
+    else:
+        offset = F.lit(0)
+    w = Window.partitionBy("station_id").orderBy("snapshot_ts")
     return starts.select(
         "station_id",
         (F.row_number().over(w) + offset).cast("int").alias("version"),
@@ -100,16 +118,13 @@ def merge_name_history(spark: SparkSession, observations: DataFrame, path: str)
     else:
         current = stored.filter(F.col("is_current"))
         closed = stored.filter(~F.col("is_current")).select(*HISTORY_COLUMNS)
-        seeds = current.select(
-            "station_id", F.col("valid_from").alias("snapshot_ts"), "station_name", (F.col("version") - 1).alias("_base")
-        )
+        seeds = current.select("station_id", F.col("valid_from").alias("snapshot_ts"), "station_name")
+        bases = current.select("station_id", (F.col("version") - 1).alias("_base"))
         starts = current.select("station_id", F.col("valid_from").alias("_start"))
         newer = observations.join(starts, "station_id", "left").filter(
             F.col("_start").isNull() | (F.col("snapshot_ts") > F.col("_start"))
-        ).select("station_id", "snapshot_ts", "station_name", F.lit(None).cast("int").alias("_base"))
-        combined = seeds.unionByName(newer)
-        base = F.coalesce(F.max("_base").over(Window.partitionBy("station_id")), F.lit(0))
-        reopened = versions_of(combined.withColumn("_b", base), F.col("_b"))
+        ).select("station_id", "snapshot_ts", "station_name")
+        reopened = versions_of(seeds.unionByName(newer), bases)
         history = closed.unionByName(reopened.select(*HISTORY_COLUMNS))
     history = _materialise(spark, history.select(*HISTORY_COLUMNS))
     history.write.mode("overwrite").parquet(path)
