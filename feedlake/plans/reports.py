@@ -444,11 +444,17 @@ def status_episodes(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def status_disruption_hours(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Per line and day, clock hours covered by any period of a status other than Good Service."""
+    """Per line and day, clock hours covered by any period of a status other than Good Service.
+
+    Each (line, status)'s periods are merged into episodes first - a long
+    closure repeated with a drifting end in every snapshot becomes one interval
+    - and only the episodes are expanded into hours.
+    """
     rows = _parsed_periods(_periods(spark, raw_dir)).filter(
         (F.lower(F.trim(F.col("status"))) != "good service") & (F.col("_start") < F.col("_end"))
-    ).distinct()
-    hours = covered_hours(rows, "_start", "_end")
+    )
+    episodes = merge_closed_intervals(rows, ["line_id", "status"], "_start", "_end")
+    hours = covered_hours(episodes, "episode_start", "episode_end")
     return hours.groupBy("line_id", F.to_date("hour_start").alias("date")).agg(
         F.countDistinct("hour_start").cast("int").alias("hours"),
         F.sort_array(F.collect_set("status")).alias("statuses"),
