@@ -16,6 +16,7 @@ PLAN_MODULES = [
     "feedlake.plans.fetching",
     "feedlake.plans.integrity",
     "feedlake.plans.learning",
+    "feedlake.plans.loads",
 ]
 
 
