@@ -7,6 +7,11 @@ after everything else is saved and loaded.
 
 ``python -m feedlake load RAW_DIR LAKE_DIR`` loads the marts from the raw
 tables alone.
+
+``python -m feedlake stream RAW_ZONE WORK_DIR`` keeps ``WORK_DIR/lake``
+current from the JSON snapshot files under ``RAW_ZONE/raw/<feed>``, every
+``--every`` (15 minutes by default), with checkpoints under
+``WORK_DIR/checkpoints``; ``--once`` processes what has landed and stops.
 """
 
 from __future__ import annotations
@@ -19,18 +24,31 @@ from feedlake.plans.fetching import refresh_lake
 from feedlake.plans.loads import load_marts, read_raw_feeds
 from feedlake.session import build_session
 from feedlake.sources.fetch import FatalFetchError
+from feedlake.sources.raw import FEEDS
+from feedlake.streaming.lake import run_until_caught_up, start_lake_stream
 
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="feedlake")
-    parser.add_argument("command", choices=["refresh", "load"])
+    parser.add_argument("command", choices=["refresh", "load", "stream"])
     parser.add_argument("raw_dir")
     parser.add_argument("work_dir")
-    parser.add_argument("--master", default="local[*]")
+    parser.add_argument("--master", default=None, help="leave unset under spark-submit")
+    parser.add_argument("--every", default="15 minutes")
+    parser.add_argument("--once", action="store_true")
     args = parser.parse_args(argv)
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(name)s %(levelname)s %(message)s")
     spark = build_session(args.master)
     try:
+        if args.command == "stream":
+            queries = [
+                start_lake_stream(spark, f"{args.raw_dir}/raw/{feed}", feed, f"{args.work_dir}/lake",
+                                  f"{args.work_dir}/checkpoints/{feed}", fmt="json", available_now=args.once,
+                                  processing_time=args.every)
+                for feed in FEEDS
+            ]
+            run_until_caught_up(queries)
+            return 0
         if args.command == "refresh":
             counts = refresh_lake(spark, args.raw_dir, args.work_dir, f"{args.work_dir}/lake", raise_on_fatal=True)
         else:

@@ -13,10 +13,23 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "feedlake") -> SparkSession:
-    """Create (or reuse) a session with the settings the jobs expect."""
+def build_session(
+    master: str | None = "local[*]",
+    shuffle_partitions: int = 8,
+    app_name: str = "feedlake",
+    conf: dict[str, str] | None = None,
+) -> SparkSession:
+    """Create (or reuse) a session with the settings the jobs expect.
+
+    ``master=None`` leaves the master to ``spark-submit``.  ``conf`` adds or
+    overrides settings (for a cluster: more shuffle partitions, the shared
+    ``spark.checkpoint.dir``).
+    """
+    builder = SparkSession.builder if master is None else SparkSession.builder.master(master)
+    for key, value in (conf or {}).items():
+        builder = builder.config(key, value)
     spark = (
-        SparkSession.builder.master(master)
+        builder
         .appName(app_name)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
@@ -25,6 +38,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", "128m")
         .getOrCreate()
     )
     ensure_utc(spark)
