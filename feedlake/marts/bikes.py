@@ -37,6 +37,7 @@ READING_KEY = ["station_id", "station_name", "modified"]
 VALID_COLUMNS = ["station_id", "station_name", "modified", "snapshot_ts", "terminal_name", *COUNT_COLUMNS]
 FACT_COLUMNS = ["station_id", "bikes", "empty_docks", "total_docks", "standard_bikes", "ebikes", "time_id"]
 
+REJECT_COLUMNS = ["station_id", "station_name", "modified", "snapshot_ts", "reason"]
 # Reasons a pivoted reading is rejected, in the order the checks run.
 REJECT_REASONS = ["missing_field", "duplicate", "not_integer", "negative", "unbalanced"]
 
@@ -124,11 +125,7 @@ def valid_readings(pivoted: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
 
 def reading_rejects(pivoted: DataFrame) -> DataFrame:
     """Readings the cleansing drops, with the first check each one failed."""
-    return (
-        classify_readings(pivoted)
-        .filter(F.col("reason").isNotNull())
-        .select("station_id", "station_name", "modified", "snapshot_ts", "reason")
-    )
+    return classify_readings(pivoted).filter(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
 
 
 def dim_station(valid: DataFrame, scope: Sequence[str] = ()) -> DataFrame:

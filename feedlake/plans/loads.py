@@ -25,14 +25,21 @@ log = logging.getLogger(__name__)
 
 
 def _load_feed(spark: SparkSession, feed: str, raw: DataFrame, lake_root: str, order: list[str]) -> list[LoadCount]:
-    """Load one feed's tables: its dimensions concurrently, then its fact once they are written."""
-    with persisted_mart(feed, raw) as mart:
+    """Load one feed's tables: its dimensions concurrently, then its fact once they are written.
+
+    The feed's quarantine (rows its cleansing drops) is rewritten beside the
+    refined tables under ``<lake_root>/quarantine/<feed>``.
+    """
+    with persisted_mart(feed, raw) as build:
+        mart = build.tables
         dims = [t for t in order if not t.startswith("fact")]
         facts = [t for t in order if t.startswith("fact")]
         with ThreadPoolExecutor(max_workers=max(1, len(dims))) as pool:
             futures = [pool.submit(load_tables, spark, feed, mart, lake_root, [t]) for t in dims]
             counts = [c for f in futures for c in f.result()]
         counts.extend(load_tables(spark, feed, mart, lake_root, facts))
+        for name, rows in build.quarantine.items():
+            rows.write.mode("overwrite").parquet(f"{lake_root.rstrip('/')}/quarantine/{feed}/{name}")
     by_order = {t: i for i, t in enumerate(order)}
     return sorted(counts, key=lambda c: by_order[c.table_name])
 
