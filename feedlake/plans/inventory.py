@@ -186,12 +186,21 @@ def resaved_snapshot_files(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def repeated_records(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Per file, records emitted more than once inside that same file (exact, nested values in full)."""
+    """Per file, records emitted more than once inside that same file (nested values compared in full).
+
+    Rows are compared through two independent 64-bit hashes of all their
+    columns (a 128-bit identity, nulls included), so only the file name and
+    the hashes are shuffled, never whole nested records.
+    """
     ensure_utc(spark)
     parts = []
     for feed in FEEDS:
         raw = read_feed(spark, raw_dir, feed)
-        groups = raw.groupBy(*raw.columns).agg(F.count("*").alias("_n"))
+        content = [c for c in raw.columns if c != "snapshot_file"]
+        rows = raw.select(
+            "snapshot_file", F.xxhash64(F.lit(1), *content).alias("h1"), F.xxhash64(F.lit(2), *content).alias("h2")
+        )
+        groups = rows.groupBy("snapshot_file", "h1", "h2").agg(F.count("*").alias("_n"))
         parts.append(
             groups.groupBy("snapshot_file").agg((F.sum("_n") - F.count("*")).alias("extra_records"))
             .select(F.lit(feed).alias("feed"), "snapshot_file", "extra_records")
