@@ -7,8 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlake.marts import arrivals_mart, bike_mart, status_mart
-from feedlake.session import ensure_utc
+from feedlake.marts import arrivals_mart, bikes, status
+from feedlake.session import ensure_utc, materialise
 from feedlake.sources.raw import read_feed
 
 # (feed, fact table, key column, dimension table, dimension key) for every
@@ -48,9 +48,11 @@ def orphan_counts(marts: dict[str, dict[str, DataFrame]]) -> DataFrame:
 def fact_dimension_orphans(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Referential check of the three star schemas built from the raw feeds."""
     ensure_utc(spark)
+    valid = materialise(bikes.bike_readings(read_feed(spark, raw_dir, "bikepoint")))
+    periods = materialise(status.status_periods(read_feed(spark, raw_dir, "tubestatus")))
     marts = {
-        "bikepoint": bike_mart(read_feed(spark, raw_dir, "bikepoint")),
+        "bikepoint": {"dim_station": bikes.dim_station(valid), "dim_time": bikes.dim_time(valid), "fact_bike": bikes.fact_bike(valid)},
         "arrivals": arrivals_mart(read_feed(spark, raw_dir, "arrivals")),
-        "tubestatus": status_mart(read_feed(spark, raw_dir, "tubestatus")),
+        "tubestatus": {"dim_line": status.dim_line(periods), "dim_time": status.dim_time(periods), "fact_status": status.fact_status(periods)},
     }
     return orphan_counts(marts)

@@ -14,7 +14,7 @@ from feedlake.marts import arrivals as arr
 from feedlake.marts import bikes
 from feedlake.marts import status as st
 from feedlake.plans.sqlfiles import sql_text
-from feedlake.session import ensure_utc, new_work_dir
+from feedlake.session import ensure_utc, materialise, new_work_dir
 from feedlake.sinks.catalog import register_views
 from feedlake.sources.raw import read_feed
 
@@ -74,7 +74,8 @@ def bike_fact_row_ids(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def bike_station_hour_of_day(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Total bikes and docks per station and hour of day, in SQL over the refined-table views."""
-    marts = {"bikepoint": bikes.bike_mart(_bike_raw(spark, raw_dir))}
+    valid = materialise(bikes.bike_readings(_bike_raw(spark, raw_dir)))
+    marts = {"bikepoint": {"dim_station": bikes.dim_station(valid), "dim_time": bikes.dim_time(valid), "fact_bike": bikes.fact_bike(valid)}}
     register_views(marts)
     return spark.sql(sql_text("station_hour_of_day"))
 

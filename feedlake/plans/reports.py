@@ -20,7 +20,7 @@ from feedlake.operators.dedupe import asc, desc_time, least_by
 from feedlake.operators.graph import connected_components
 from feedlake.operators.intervals import covered_hours, merge_closed_intervals
 from feedlake.operators.sequences import consecutive_pairs
-from feedlake.session import ensure_utc, new_work_dir
+from feedlake.session import ensure_utc, materialise, new_work_dir
 from feedlake.sinks.merge import merge_name_history, name_observations
 from feedlake.sources.raw import read_feed
 
@@ -324,7 +324,7 @@ def bike_station_staleness(spark: SparkSession, raw_dir: str) -> DataFrame:
 def bike_station_missing_hours(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Hours of the observed span with no hourly fact row per station, and the longest run of them."""
     raw = _raw(spark, raw_dir, "bikepoint")
-    valid = bikes.bike_readings(raw)
+    valid = materialise(bikes.bike_readings(raw))
     span_first = raw.select(F.floor(F.unix_seconds(F.min("snapshot_ts")) / 3600)).scalar()
     span_last = raw.select(F.floor(F.unix_seconds(F.max("snapshot_ts")) / 3600)).scalar()
     span = (span_last - span_first + 1).cast("int")

@@ -77,3 +77,14 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
     return path
+
+
+def materialise(df):
+    """Compute ``df`` once into the shared checkpoint folder and return the checkpointed frame.
+
+    Used where several tables of a job derive from one expensive base (the bike
+    readings, the status periods): the base is written once, lineage is cut,
+    and a lost executor re-reads the checkpoint instead of recomputing it.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
