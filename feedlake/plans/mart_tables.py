@@ -7,7 +7,6 @@ raw tables are read with only the columns each step needs.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from feedlake.functions.hashing import null_safe_hash, row_hash
 from feedlake.marts import arrivals as arr
