@@ -56,14 +56,24 @@ def distinct_ids(df: DataFrame) -> DataFrame:
     return earliest_per_key(hashed, ["id"], cols, payload=cols).select(*cols, "id")
 
 
-def read_stored(spark: SparkSession, path: str) -> DataFrame | None:
-    """The stored table, or None when it does not exist yet (missing or empty folder)."""
+def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None when it does not exist yet (missing or empty folder).
+
+    Any other read error propagates.
+    """
     try:
-        stored = spark.read.parquet(path)
+        return spark.read.parquet(path)
     except AnalysisException as exc:
         if exc.getCondition() in FIRST_LOAD_CONDITIONS:
             return None
         raise
+
+
+def read_stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """The stored refined table (which must carry ``id``), or None before its first load."""
+    stored = read_if_exists(spark, path)
+    if stored is None:
+        return None
     if "id" not in stored.columns:
         raise ValueError(f"stored table {path} has no 'id' column")
     return stored

@@ -13,28 +13,14 @@ from pyspark.sql import functions as F
 
 from feedlake.operators.dedupe import latest_per_key
 from feedlake.operators.sequences import consecutive_pairs
-from feedlake.session import checkpoint_root
+from feedlake.session import materialise
+from feedlake.sinks.lake import read_if_exists
 
 # Time bucket for ordering a station's snapshots (one window holds at most one day).
 DAY_SECONDS = 86400
 HISTORY_COLUMNS = ["station_id", "version", "station_name", "valid_from", "valid_to", "is_current"]
 
 
-def _read_table(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except Exception as exc:
-        condition = getattr(exc, "getCondition", lambda: None)()
-        if condition in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            return None
-        raise
-
-
-def _materialise(spark: SparkSession, df: DataFrame) -> DataFrame:
-    checkpoint_root(spark)
-    return df.checkpoint(eager=True)
-
-
 def upsert_station_names(spark: SparkSession, valid_readings: DataFrame, path: str) -> DataFrame:
     """Merge each station's latest name into the station table at ``path``.
 
@@ -47,7 +33,7 @@ def upsert_station_names(spark: SparkSession, valid_readings: DataFrame, path: s
         valid_readings.select("station_id", "snapshot_ts", "modified", "station_name"),
         ["station_id"], ["snapshot_ts", "modified", "station_name"], payload=["station_name"],
     ).withColumnRenamed("station_name", "_new")
-    stored = _read_table(spark, path)
+    stored = read_if_exists(spark, path)
     if stored is None:
         merged = latest.select("station_id", F.col("_new").alias("station_name"), F.lit(True).alias("changed"))
     else:
@@ -61,7 +47,7 @@ def upsert_station_names(spark: SparkSession, valid_readings: DataFrame, path: s
             F.when(F.col("_new").isNotNull(), F.col("_new")).otherwise(F.col("_old")).alias("station_name"),
             changed.alias("changed"),
         )
-    merged = _materialise(spark, merged)
+    merged = materialise(merged)
     merged.select("station_id", "station_name").write.mode("overwrite").parquet(path)
     return merged
 
@@ -112,7 +98,7 @@ def merge_name_history(spark: SparkSession, observations: DataFrame, path: str)
     it and opens the next version.  Observations at or before the start of a
     station's current version are already reflected and are ignored.
     """
-    stored = _read_table(spark, path)
+    stored = read_if_exists(spark, path)
     if stored is None:
         history = versions_of(observations)
     else:
@@ -126,7 +112,7 @@ def merge_name_history(spark: SparkSession, observations: DataFrame, path: str)
         ).select("station_id", "snapshot_ts", "station_name")
         reopened = versions_of(seeds.unionByName(newer), bases)
         history = closed.unionByName(reopened.select(*HISTORY_COLUMNS))
-    history = _materialise(spark, history.select(*HISTORY_COLUMNS))
+    history = materialise(history.select(*HISTORY_COLUMNS))
     history.write.mode("overwrite").parquet(path)
     return history
 

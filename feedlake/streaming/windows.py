@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedlake.operators.keyjoin import rows_with_unseen_keys
+from feedlake.sinks.lake import read_if_exists
 
 from feedlake.streaming.sources import raw_file_stream
 
@@ -39,7 +40,7 @@ class WindowCountWriter:
             )
             ids = rows.filter(F.col("id").isNotNull()).select(*KEY, "id").distinct().persist(StorageLevel.MEMORY_AND_DISK)
             try:
-                stored = read_stored_ids(spark, f"{self.root}/ids")
+                stored = read_if_exists(spark, f"{self.root}/ids")
                 n = ids.count()
                 if stored is not None and n:
                     ids = rows_with_unseen_keys(ids, stored, [*KEY, "id"], n)
@@ -51,15 +52,6 @@ class WindowCountWriter:
             rows.unpersist()
 
 
-def read_stored_ids(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except Exception as exc:
-        if getattr(exc, "getCondition", lambda: None)() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            return None
-        raise
-
-
 def start_window_stream(
     spark: SparkSession, landing: str, root: str, checkpoint: str, fmt: str = "json", max_files_per_trigger: int | None = None
 ) -> StreamingQuery:
@@ -74,7 +66,7 @@ def window_counts(spark: SparkSession, root: str) -> DataFrame:
     """Final (naptan_id, window_start, rows, predictions) from the stored partials."""
     partial = spark.read.parquet(f"{root.rstrip('/')}/rows").drop("epoch")
     rows = partial.groupBy(*KEY).agg(F.sum("rows").cast("long").alias("rows"))
-    ids = read_stored_ids(spark, f"{root.rstrip('/')}/ids")
+    ids = read_if_exists(spark, f"{root.rstrip('/')}/ids")
     if ids is None:
         return rows.withColumn("predictions", F.lit(0).cast("long"))
     preds = ids.groupBy(*KEY).agg(F.count("*").alias("predictions"))
