@@ -18,7 +18,7 @@ from feedlake.marts import MART_TABLES
 from feedlake.marts.build import persisted_mart
 from feedlake.session import ensure_utc, new_work_dir
 from feedlake.sinks.catalog import register_lake_views
-from feedlake.sinks.lake import LoadCount, audit_frame, load_tables, read_stored, table_location
+from feedlake.sinks.lake import LoadCount, append_unseen, audit_frame, load_tables, read_stored, table_location
 from feedlake.sources.raw import FEEDS, read_feed_if_present
 
 log = logging.getLogger(__name__)
@@ -27,8 +27,9 @@ log = logging.getLogger(__name__)
 def _load_feed(spark: SparkSession, feed: str, raw: DataFrame, lake_root: str, order: list[str]) -> list[LoadCount]:
     """Load one feed's tables: its dimensions concurrently, then its fact once they are written.
 
-    The feed's quarantine (rows its cleansing drops) is rewritten beside the
-    refined tables under ``<lake_root>/quarantine/<feed>``.
+    The feed's quarantine (rows its cleansing drops) is kept beside the
+    refined tables under ``<lake_root>/quarantine/<feed>``, insert-only like
+    the tables themselves.
     """
     with persisted_mart(feed, raw) as build:
         mart = build.tables
@@ -39,7 +40,7 @@ def _load_feed(spark: SparkSession, feed: str, raw: DataFrame, lake_root: str, o
             counts = [c for f in futures for c in f.result()]
         counts.extend(load_tables(spark, feed, mart, lake_root, facts))
         for name, rows in build.quarantine.items():
-            rows.write.mode("overwrite").parquet(f"{lake_root.rstrip('/')}/quarantine/{feed}/{name}")
+            append_unseen(spark, rows, f"{lake_root.rstrip('/')}/quarantine/{feed}/{name}", feed, name)
     by_order = {t: i for i, t in enumerate(order)}
     return sorted(counts, key=lambda c: by_order[c.table_name])
 

@@ -15,6 +15,7 @@ from feedlake.marts import status as st
 from feedlake.plans.sqlfiles import sql_text
 from feedlake.session import ensure_utc, materialise, new_work_dir
 from feedlake.sinks.catalog import register_views
+from feedlake.sinks.lake import append_unseen
 from feedlake.sources.raw import read_feed
 
 
@@ -41,15 +42,16 @@ def bike_readings_valid(spark: SparkSession, raw_dir: str) -> DataFrame:
 def bike_reading_rejects(spark: SparkSession, raw_dir: str, lake_root: str | None = None) -> DataFrame:
     """Readings the cleansing drops with the first failed rule, written as a quarantine table.
 
-    The quarantine table lands at ``<lake_root>/quarantine/bikepoint/reading_rejects``
-    (a fresh run folder when no lake is given) and is returned as read back.
+    The quarantine table at ``<lake_root>/quarantine/bikepoint/reading_rejects``
+    (a fresh run folder when no lake is given) is insert-only with a row hash
+    ``id``, like the refined tables; it is returned as read back, without ``id``.
     """
     pivoted = bikes.pivot_readings(bikes.explode_properties(_bike_raw(spark, raw_dir)))
     rejects = bikes.reading_rejects(pivoted)
     lake_root = lake_root or new_work_dir(spark, "lake")
     path = f"{lake_root}/quarantine/bikepoint/reading_rejects"
-    rejects.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    append_unseen(spark, rejects, path, "bikepoint", "reading_rejects")
+    return spark.read.parquet(path).drop("id")
 
 
 def bike_dim_station(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -1,54 +1,61 @@
 """A state table kept as numbered versions, one per micro-batch.
 
 Micro-batch ``e`` reads the newest version older than ``e`` and writes
-version ``e`` in full (overwrite), so a replayed micro-batch rewrites the same
-version from the same input.  Readers take the newest complete version.
+version ``e`` into a fresh attempt folder ``v=<e>/a=<id>``; nothing is ever
+overwritten or deleted.  A replayed micro-batch writes another attempt from
+the same input, and readers take the first completed attempt (one with a
+``_SUCCESS`` marker) of the newest version.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 VERSION_PREFIX = "v="
+ATTEMPT_PREFIX = "a="
 
 
-class VersionedTable:
-    def __init__(self, root: str):
-        self.root = root.rstrip("/")
+def completed_attempts(root: str, prefix: str) -> dict[int, str]:
+    """``{number: path of its first completed attempt}`` for folders ``<root>/<prefix><n>/a=<id>``."""
+    from pyarrow import fs as pafs
 
-    def _fs(self):
-        from pyarrow import fs as pafs
+    filesystem, base = pafs.FileSystem.from_uri(root.rstrip("/"))
+    found: dict[int, str] = {}
+    for info in filesystem.get_file_info(pafs.FileSelector(base, allow_not_found=True)):
+        if info.type != pafs.FileType.Directory or not info.base_name.startswith(prefix):
+            continue
+        number = int(info.base_name[len(prefix):])
+        attempts = sorted(
+            a.path for a in filesystem.get_file_info(pafs.FileSelector(info.path))
+            if a.type == pafs.FileType.Directory and a.base_name.startswith(ATTEMPT_PREFIX)
+            and filesystem.get_file_info(f"{a.path}/_SUCCESS").type == pafs.FileType.File
+        )
+        if attempts:
+            found[number] = attempts[0]
+    scheme = root.split("://", 1)[0] + "://" if "://" in root else ""
+    return {n: (p if not scheme or p.startswith(scheme) else scheme + p) for n, p in found.items()}
 
-        return pafs.FileSystem.from_uri(self.root)
 
-    def versions(self) -> list[int]:
-        """Complete versions (those with a _SUCCESS marker), ascending."""
-        from pyarrow import fs as pafs
+def new_attempt(root: str, prefix: str, number: int) -> str:
+    return f"{root.rstrip('/')}/{prefix}{number:012d}/{ATTEMPT_PREFIX}{uuid.uuid4().hex}"
 
-        filesystem, base = self._fs()
-        try:
-            infos = filesystem.get_file_info(pafs.FileSelector(base, allow_not_found=True))
-        except FileNotFoundError:
-            return []
-        out = []
-        for info in infos:
-            name = info.base_name
-            if info.type == pafs.FileType.Directory and name.startswith(VERSION_PREFIX):
-                marker = filesystem.get_file_info(f"{info.path}/_SUCCESS")
-                if marker.type == pafs.FileType.File:
-                    out.append(int(name[len(VERSION_PREFIX):]))
-        return sorted(out)
 
-    def path(self, version: int) -> str:
-        return f"{self.root}/{VERSION_PREFIX}{version:012d}"
+class VersionedTable:
+    def __init__(self, root: str):
+        self.root = root.rstrip("/")
+
+    def versions(self) -> dict[int, str]:
+        return completed_attempts(self.root, VERSION_PREFIX)
 
     def read_before(self, spark: SparkSession, version: int) -> DataFrame | None:
-        older = [v for v in self.versions() if v < version]
-        return spark.read.parquet(self.path(older[-1])) if older else None
+        older = {v: p for v, p in self.versions().items() if v < version}
+        return spark.read.parquet(older[max(older)]) if older else None
 
     def read_latest(self, spark: SparkSession) -> DataFrame | None:
         vs = self.versions()
-        return spark.read.parquet(self.path(vs[-1])) if vs else None
+        return spark.read.parquet(vs[max(vs)]) if vs else None
 
     def write(self, df: DataFrame, version: int) -> None:
-        df.write.mode("overwrite").parquet(self.path(version))
+        df.write.parquet(new_attempt(self.root, VERSION_PREFIX, version))

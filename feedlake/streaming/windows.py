@@ -1,8 +1,9 @@
 """Predictions per stop in 15-minute capture windows, maintained from the arrival file stream.
 
 Windows are assigned by snapshot time and old windows stay open: a late file
-updates its window.  Row counts are stored as per-micro-batch partial counts
-(rewritten whole if a micro-batch is replayed); distinct prediction ids per
+updates its window.  Row counts are stored as per-micro-batch partial counts,
+one folder per attempt (a replayed micro-batch writes a second attempt and
+only one completed attempt per micro-batch is read); distinct prediction ids per
 window are stored once each (null-safe anti-join), so the final figures are
 exact and equal a batch count over the same rows.
 """
@@ -16,11 +17,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from feedlake.operators.keyjoin import rows_with_unseen_keys
 from feedlake.sinks.lake import read_if_exists
+from feedlake.streaming.state import completed_attempts, new_attempt
 
 from feedlake.streaming.sources import raw_file_stream
 
 WINDOW = "15 minutes"
 KEY = ["naptan_id", "window_start"]
+EPOCH_PREFIX = "epoch="
 
 
 def _windowed(batch: DataFrame) -> DataFrame:
@@ -35,8 +38,8 @@ class WindowCountWriter:
         spark = batch.sparkSession
         rows = _windowed(batch).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            rows.groupBy(*KEY).agg(F.count("*").alias("rows")).write.mode("overwrite").parquet(
-                f"{self.root}/rows/epoch={epoch_id:012d}"
+            rows.groupBy(*KEY).agg(F.count("*").alias("rows")).write.parquet(
+                new_attempt(f"{self.root}/rows", EPOCH_PREFIX, epoch_id)
             )
             ids = rows.filter(F.col("id").isNotNull()).select(*KEY, "id").distinct().persist(StorageLevel.MEMORY_AND_DISK)
             try:
@@ -64,7 +67,10 @@ def start_window_stream(
 
 def window_counts(spark: SparkSession, root: str) -> DataFrame:
     """Final (naptan_id, window_start, rows, predictions) from the stored partials."""
-    partial = spark.read.parquet(f"{root.rstrip('/')}/rows").drop("epoch")
+    attempts = completed_attempts(f"{root.rstrip('/')}/rows", EPOCH_PREFIX)
+    if not attempts:
+        return spark.createDataFrame([], "naptan_id string, window_start timestamp, rows bigint, predictions bigint")
+    partial = spark.read.parquet(*[attempts[e] for e in sorted(attempts)])
     rows = partial.groupBy(*KEY).agg(F.sum("rows").cast("long").alias("rows"))
     ids = read_if_exists(spark, f"{root.rstrip('/')}/ids")
     if ids is None:

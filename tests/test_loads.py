@@ -132,5 +132,5 @@ def test_rejects_and_valid_partition_the_pivoted_readings(spark, data_root, scra
 def test_bike_load_writes_rejects_beside_the_mart(spark, data_root, scratch):
     loads.load_all_marts(spark, f"{data_root}/sf0.001", scratch)
     rejects = spark.read.parquet(f"{scratch}/quarantine/bikepoint/reading_rejects")
-    assert rejects.columns == ["station_id", "station_name", "modified", "snapshot_ts", "reason"]
+    assert rejects.columns == ["station_id", "station_name", "modified", "snapshot_ts", "reason", "id"]
     assert rejects.count() > 0
