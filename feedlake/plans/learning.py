@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from feedlake.functions.times import iso_instant
 from feedlake.marts import bikes
-from feedlake.session import ensure_utc
+from feedlake.session import ensure_utc, materialise
 from feedlake.sources.raw import read_feed
 
 # Lead-time buckets (seconds before the predicted arrival) for the correction table.
@@ -56,9 +56,11 @@ def forecast_pairs(fact: DataFrame) -> DataFrame:
 def score_forecast(pairs: DataFrame) -> DataFrame:
     """Train on every day but the last, score the last: per-station errors against persistence.
 
-    The feature table is persisted once: model fitting makes several passes.
+    The feature table is checkpointed once (model fitting makes several passes
+    over it, and the scores read it again); the training features are cached
+    only while the model is fitted.
     """
-    pairs = pairs.persist(StorageLevel.MEMORY_AND_DISK)
+    pairs = materialise(pairs)
     last_day = pairs.select(F.max("target_date")).scalar()
     train = pairs.filter(F.col("target_date") < last_day)
     test = pairs.filter(F.col("target_date") == last_day)
@@ -77,6 +79,7 @@ def score_forecast(pairs: DataFrame) -> DataFrame:
                                    "station_mean"], outputCol="features", handleInvalid="keep"),
         LinearRegression(featuresCol="features", labelCol="bikes_next", regParam=0.01),
     ]).fit(train_features)
+    train_features.unpersist()
     scored = model.transform(featurise(test))
     err = F.col("prediction") - F.col("bikes_next")
     return scored.groupBy("station_id").agg(

@@ -14,8 +14,7 @@ def feed_history(
     """Union of the feed's raw table (under ``raw_dir``) and its snapshot files (under ``raw_root``).
 
     Either source may be absent; the result is None when both are.  The
-    second value is the file read, so its corrupt files can be quarantined and
-    its cache released.
+    second value is the file read, so its corrupt files can be quarantined.
     """
     table = read_feed_if_present(spark, raw_dir, feed) if raw_dir else None
     files = read_snapshots(spark, raw_root, feed) if raw_root else None

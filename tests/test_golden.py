@@ -70,7 +70,6 @@ def test_bike_golden_cases(spark, scratch):
     }
     assert {r.station_id for r in mart["dim_station"].collect()} == {"BikePoints_1", "BikePoints_4", "BikePoints_5"}
     assert sorted(r.time_id for r in mart["dim_time"].collect()) == [2026032510, 2026032511]
-    read.release()
 
 
 def test_arrivals_golden_cases(spark, scratch):
@@ -89,7 +88,6 @@ def test_arrivals_golden_cases(spark, scratch):
     fact = {r.fact_arrival_id: (r.station_id, r.vehicle_id, r.time_to_station, r.time_id) for r in mart["fact_arrival"].collect()}
     assert fact == {"p1": ("S1", "V1", 600, 2026032510), "p2": ("S2", None, 300, 2026032510), "p3": (None, "V2", 60, None)}
     assert mart["dim_time"].filter(F.col("time_id").isNull()).count() == 1
-    read.release()
 
 
 def test_status_golden_cases(spark, scratch):
@@ -120,7 +118,6 @@ def test_status_golden_cases(spark, scratch):
         "signal", "b7652a7f15ee64b65734bf6b9819eddb4e46febe9d85a1f220d4ad07fcd5d979")
     assert fact[(2026032523, None, "Part Closure")][1] == "1a5a735d88f08ae45aa3d19d1354832a12d1e1f76536c2d641d3e14039297482"
     assert len(fact) == 3
-    read.release()
 
 
 def test_renamed_station_adds_a_second_row(spark, scratch):
