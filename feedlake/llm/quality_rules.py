@@ -114,4 +114,7 @@ def judge_quality(docs: DataFrame, text: str = "text", rules: tuple[Rule, ...] =
 def keep_good(docs: DataFrame, text: str = "text", rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """The documents that fail no rule, with their own columns only."""
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row")
-    return judge_quality(docs.select(row, F.col(text).alias("_text")), "_text", rules).where("kept").select("_row.*")
+    judged = judge_quality(docs.select(row, F.col(text).alias("_text")), "_text", rules)
+    # Tested on a row number, which stops the filter from being pushed below the measures with all of them copied into it.
+    place = F.when(F.col("kept"), F.monotonically_increasing_id())
+    return judged.select("_row", place.alias("_place")).where("_place IS NOT NULL").select("_row.*")
