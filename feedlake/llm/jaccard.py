@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlake.llm.tables import link_components, store
@@ -27,6 +27,8 @@ SHINGLE_WORDS = 5
 COUNT_BITS, COUNT_PARTS = 20, 256
 #: Texts that one task compares with one another.
 CELL_TEXTS = 2048
+#: Tokens counted this often are never gathered in one task.
+COMMON_TOKEN = 1_000_000
 
 
 def _signature(hashes: np.ndarray) -> int:
@@ -96,13 +98,6 @@ def _prefixes(counts):
     return run
 
 
-def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for _, hashes, at in shingle_sets(batch.column(0), SHINGLE_WORDS):
-            sigs = [_signature(hashes[a:b]) for a, b in zip(at[:-1].tolist(), at[1:].tolist())]
-            yield pa.record_batch([pa.array(sigs, pa.int64()), pa.ListArray.from_arrays(at.astype(np.int32), hashes.view(np.int64))], ["sig", "hashes"])
-
-
 def common_counts(sets: list[np.ndarray]) -> np.ndarray:
     """How many elements every two of the sets have in common."""
     row = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
@@ -123,10 +118,11 @@ def common_counts(sets: list[np.ndarray]) -> np.ndarray:
 
 def _links(table: pa.Table) -> pa.Table:
     """Links that connect all similar texts of a cell; apart: those that are not connected with the cell's centre."""
-    sigs, first = np.unique(table["sig"].to_numpy(), return_index=True)
-    lists = table["hashes"].combine_chunks().take(pa.array(first))
-    at, flat = lists.offsets.to_numpy(), lists.values.to_numpy()
-    sets = [flat[a:b] for a, b in zip(at[:-1], at[1:])]
+    by_sig = {}
+    for _, hashes, at in shingle_sets(pa.concat_arrays(table["text"].chunks), SHINGLE_WORDS):
+        by_sig |= {_signature(hashes[a:b]): hashes[a:b] for a, b in zip(at[:-1].tolist(), at[1:].tolist())}
+    sigs = np.array(sorted(set(table["sig"].to_pylist()) & set(by_sig)), np.int64)
+    sets = [by_sig[x] for x in sigs.tolist()]
     size = np.array([len(s) for s in sets], np.float32)
     common = common_counts(sets)
     similar = 100 * common.astype(np.float64) >= LEAST_PERCENT * (size[:, None] + size[None, :] - common)
@@ -151,12 +147,28 @@ def _links(table: pa.Table) -> pa.Table:
     })
 
 
-def _compare(members: DataFrame, sets: DataFrame) -> DataFrame:
-    """(hub, a, b) from the cells (hub, part, parts, centre, sig); a = b marks a text apart from the centre."""
-    filled = members.join(sets, "sig").select("hub", "part", "parts", "centre", "sig", "hashes")
+def _compare(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """(hub, a, b) from the cells (hub, part, parts, centre, sig, id); a = b marks a text apart from the centre."""
+    filled = members.join(texts, "id").select("hub", "part", "parts", "centre", "sig", "text")
     return filled.groupBy("hub", "part").applyInArrow(_links, "hub long, a long, b long")
 
 
+def _under_hubs(postings: DataFrame) -> DataFrame:
+    """(hub, grp) for all groups that share a token (token, grp); the hub is the least group of the token.
+
+    Tokens are sorted with their groups.  Those of very many texts, which the
+    counts in their first bits show, are summed up and joined instead, so that
+    none of them has to fit a single task.
+    """
+    common = F.col("token") >= COMMON_TOKEN << 40
+    least = F.first("grp").over(Window.partitionBy("token").orderBy("grp"))
+    rare = postings.where(~common).select(least.alias("hub"), "grp").where("hub < grp")
+    hubs = postings.where(common).groupBy("token").agg(F.min("grp").alias("hub"))
+    met = rare.unionByName(postings.where(common).join(hubs, "token").where("hub < grp").select("hub", "grp")).distinct()
+    met = store(met, "hubs")
+    return met.unionByName(met.select("hub", F.col("hub").alias("grp")).distinct())
+
+
 def similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", cell_texts: int = CELL_TEXTS) -> DataFrame:
     """(key, n_shingles, component_id) of every row; component_id is the smallest key that links lead to.
 
@@ -177,33 +189,31 @@ def similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", cell
 
     prefixes = store(texts.select("text").mapInArrow(_prefixes(counts), "sig long, grp long, tokens array<long>"), "prefixes")
     postings = prefixes.select(F.explode("tokens").alias("token"), "grp")
-    hubs = postings.groupBy("token").agg(F.min("grp").alias("hub"), F.max("grp").alias("other")).where("hub < other").select("token", "hub")
-    under = postings.join(hubs, "token").select("hub", "grp").distinct()
+    under = _under_hubs(postings)
     groups = prefixes.select("grp", "sig").distinct()
     alike = groups.groupBy("grp").agg(F.min("sig").alias("x"), F.max("sig").alias("y")).where("x < y").select(F.col("grp").alias("hub"), "grp")
     members = store(under.unionByName(alike).join(groups, "grp").select("hub", "sig").distinct(), "members")
 
-    wanted = members.select("sig").distinct().join(rows.groupBy("sig").agg(F.min("id").alias("id")), "sig").select("id")
-    sets = store(texts.join(wanted, "id", "left_semi").select("text").mapInArrow(_sets, "sig long, hashes array<long>"), "sets")
+    members = members.join(rows.groupBy("sig").agg(F.min("id").alias("id")), "sig")
     size = members.groupBy("hub").agg(F.count("*").alias("texts"), F.min("sig").alias("centre"))
     parts = F.ceil(F.col("texts") / cell_texts).cast("int")
     dealt = members.join(size.select("hub", "centre", parts.alias("parts")), "hub").withColumn("part", F.pmod(F.xxhash64("sig"), F.col("parts")).cast("int"))
     # The centre of a large cluster takes part in each of its cells.
     everywhere = dealt.where("parts > 1 AND sig = centre").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    found = store(_compare(dealt.unionByName(everywhere), sets), "similar")
+    found = store(_compare(dealt.unionByName(everywhere), texts), "similar")
     links = found.where("a != b").select("a", "b")
 
     # Texts apart from the centre may be like any other of their cluster.
-    apart = found.where("a = b").select("hub", F.col("a").alias("sig")).distinct()
+    apart = found.where("a = b").select("hub", F.col("a").alias("sig")).distinct().join(members, ["hub", "sig"])
     if not apart.isEmpty():
         lots = apart.groupBy("hub").agg(F.ceil(F.count("*") / cell_texts).cast("int").alias("lots"))
         apart = apart.join(lots, "hub").withColumn("lot", F.pmod(F.xxhash64("sig"), F.col("lots")).cast("int"))
         large = dealt.join(lots, "hub").withColumn("lot", F.explode(F.sequence(F.lit(0), F.col("lots") - 1)))
         shape = dealt.where("sig = centre").select("hub", "parts", "centre")
         spread = apart.join(shape, "hub").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        cells = large.select("hub", "parts", "centre", "part", "lot", "sig").unionByName(spread.select("hub", "parts", "centre", "part", "lot", "sig"))
+        cells = large.select("hub", "parts", "centre", "part", "lot", "sig", "id").unionByName(spread.select("hub", "parts", "centre", "part", "lot", "sig", "id"))
         cells = cells.withColumn("part", F.col("lot") * F.col("parts") + F.col("part"))
-        links = links.unionByName(_compare(cells, sets).where("a != b").select("a", "b"))
+        links = links.unionByName(_compare(cells, texts).where("a != b").select("a", "b"))
 
     classes = link_components(links)
     named = rows.join(classes.withColumnRenamed("node", "sig"), "sig", "left").withColumn("class", F.coalesce("component", "sig"))
