@@ -27,6 +27,8 @@ SHINGLE_WORDS = 5
 COUNT_BITS, COUNT_PARTS = 20, 256
 #: Texts that one task compares with one another.
 CELL_TEXTS = 2048
+#: Bins of the small count of shingles by which most pairs are told apart without their texts.
+SKETCH_BINS = 512
 #: Tokens counted this often are never gathered in one task.
 COMMON_TOKEN = 1_000_000
 
@@ -71,7 +73,7 @@ def _add_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _prefixes(counts):
-    """(sig, grp, tokens): the rarest shingles of each text, enough to share one with every similar text."""
+    """(sig, grp, size, sketch, tokens): the rarest shingles of each text, enough to share one with every similar text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         often = np.minimum(counts.value, (1 << 23) - 1).astype(np.uint64) << np.uint64(40)
@@ -79,7 +81,7 @@ def _prefixes(counts):
         for batch in batches:
             for _, hashes, at in shingle_sets(batch.column(0), SHINGLE_WORDS):
                 order = often[(hashes >> np.uint64(64 - COUNT_BITS)).astype(np.int64)] | (hashes & low)
-                sigs, groups, tokens = [], [], []
+                sigs, groups, sizes, sketches, tokens = [], [], [], [], []
                 for a, b in zip(at[:-1].tolist(), at[1:].tolist()):
                     if b > a:
                         size = b - a
@@ -87,17 +89,40 @@ def _prefixes(counts):
                         own = np.partition(order[a:b], first - 1)[:first]
                         sigs.append(_signature(hashes[a:b]))
                         groups.append(_signature(np.append(own, np.uint64(size))))
+                        sizes.append(size)
+                        bins = np.bincount((hashes[a:b] & np.uint64(SKETCH_BINS - 1)).astype(np.int64), minlength=SKETCH_BINS)
+                        sketches.append(np.minimum(bins, 255).astype(np.uint8).tobytes())
                         tokens.append(own)
                 if sigs:
                     offsets = np.concatenate([[0], np.cumsum([len(x) for x in tokens])]).astype(np.int32)
                     yield pa.record_batch([
-                        pa.array(sigs, pa.int64()), pa.array(groups, pa.int64()),
+                        pa.array(sigs, pa.int64()), pa.array(groups, pa.int64()), pa.array(sizes, pa.int64()), pa.array(sketches, pa.binary()),
                         pa.ListArray.from_arrays(offsets, np.concatenate(tokens).view(np.int64)),
-                    ], ["sig", "grp", "tokens"])
+                    ], ["sig", "grp", "size", "sketch", "tokens"])
 
     return run
 
 
+def _could_link(table: pa.Table) -> pa.Table:
+    """The members of a cluster that may be similar to another one.
+
+    Two sets differ in at least as many elements as their sketches do in
+    counts, so no similar pair is lost.
+    """
+    size = table["size"].to_numpy().astype(np.int32)
+    sketch = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint8).reshape(-1, SKETCH_BINS).astype(np.int16)
+    keep = np.zeros(len(size), bool)
+    for i in range(len(size) - 1):
+        both = size[i] + size[i + 1 :]
+        near = np.flatnonzero(100 * np.minimum(size[i], size[i + 1 :]) >= LEAST_PERCENT * np.maximum(size[i], size[i + 1 :]))
+        apart = np.abs(sketch[i + 1 + near] - sketch[i]).sum(axis=1, dtype=np.int32)
+        # With c in common, 100 * c >= P * (both - c) and apart <= both - 2 * c.
+        near = near[(100 + LEAST_PERCENT) * (both[near] - apart).astype(np.int64) >= 2 * LEAST_PERCENT * both[near].astype(np.int64)]
+        keep[i] |= len(near) > 0
+        keep[i + 1 + near] = True
+    return table.select(["hub", "sig"]).filter(pa.array(keep))
+
+
 def common_counts(sets: list[np.ndarray]) -> np.ndarray:
     """How many elements every two of the sets have in common."""
     row = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
@@ -187,24 +212,28 @@ def similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", cell
         counts[part] = _unpack(bytes(packed))
     counts = spark.sparkContext.broadcast(np.minimum(counts.ravel(), 2**31 - 1).astype(np.int32))
 
-    prefixes = store(texts.select("text").mapInArrow(_prefixes(counts), "sig long, grp long, tokens array<long>"), "prefixes")
+    prefixes = store(texts.select("text").mapInArrow(_prefixes(counts), "sig long, grp long, size long, sketch binary, tokens array<long>"), "prefixes")
     postings = prefixes.select(F.explode("tokens").alias("token"), "grp")
     under = _under_hubs(postings)
     groups = prefixes.select("grp", "sig").distinct()
     alike = groups.groupBy("grp").agg(F.min("sig").alias("x"), F.max("sig").alias("y")).where("x < y").select(F.col("grp").alias("hub"), "grp")
     members = store(under.unionByName(alike).join(groups, "grp").select("hub", "sig").distinct(), "members")
 
-    members = members.join(rows.groupBy("sig").agg(F.min("id").alias("id")), "sig")
     size = members.groupBy("hub").agg(F.count("*").alias("texts"), F.min("sig").alias("centre"))
     parts = F.ceil(F.col("texts") / cell_texts).cast("int")
     dealt = members.join(size.select("hub", "centre", parts.alias("parts")), "hub").withColumn("part", F.pmod(F.xxhash64("sig"), F.col("parts")).cast("int"))
+    sketches = prefixes.groupBy("sig").agg(F.first("size").alias("size"), F.first("sketch").alias("sketch"))
+    small = dealt.where("parts = 1").join(sketches, "sig").select("hub", "sig", "size", "sketch")
+    small = store(small.groupBy("hub").applyInArrow(_could_link, "hub long, sig long"), "likely")
+    ids = rows.groupBy("sig").agg(F.min("id").alias("id"))
+    dealt = dealt.where("parts > 1").unionByName(dealt.where("parts = 1").join(small, ["hub", "sig"], "left_semi")).join(ids, "sig")
     # The centre of a large cluster takes part in each of its cells.
     everywhere = dealt.where("parts > 1 AND sig = centre").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     found = store(_compare(dealt.unionByName(everywhere), texts), "similar")
     links = found.where("a != b").select("a", "b")
 
     # Texts apart from the centre may be like any other of their cluster.
-    apart = found.where("a = b").select("hub", F.col("a").alias("sig")).distinct().join(members, ["hub", "sig"])
+    apart = found.where("a = b").select("hub", F.col("a").alias("sig")).distinct().join(ids, "sig")
     if not apart.isEmpty():
         lots = apart.groupBy("hub").agg(F.ceil(F.count("*") / cell_texts).cast("int").alias("lots"))
         apart = apart.join(lots, "hub").withColumn("lot", F.pmod(F.xxhash64("sig"), F.col("lots")).cast("int"))
