@@ -6,8 +6,9 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, MapType, StructType
 
 from feedlake.session import ensure_utc, new_work_dir
 from feedlake.sources.raw import FEEDS, read_feed
@@ -129,6 +130,21 @@ def late_files(spark: SparkSession, raw_dir: str) -> DataFrame:
     return overtaken_files(inventory(file_rows(spark, raw_dir)))
 
 
+def exact_values(df: DataFrame, columns: list[str]) -> list[Column]:
+    """The columns in a form whose hash tells nulls apart.
+
+    A hash skips nulls, so each plain column comes with a flag for null, and a
+    nested one as JSON with its null fields.
+    """
+    out = []
+    for c in columns:
+        if isinstance(df.schema[c].dataType, (ArrayType, StructType, MapType)):
+            out.append(F.to_json(F.struct(c), {"ignoreNullFields": "false"}))
+        else:
+            out += [F.col(c), F.col(c).isNull()]
+    return out
+
+
 def _content_fingerprints(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Per file: feed, folder, capture time, row count and an order-free fingerprint of its records.
 
@@ -141,8 +157,9 @@ def _content_fingerprints(spark: SparkSession, raw_dir: str) -> DataFrame:
     for feed in FEEDS:
         raw = read_feed(spark, raw_dir, feed)
         content = [c for c in raw.columns if c not in FILE_COLUMNS]
-        h1 = F.xxhash64(F.lit(1), *content).cast("decimal(20,0)")
-        h2 = F.xxhash64(F.lit(2), *content).cast("decimal(20,0)")
+        values = exact_values(raw, content)
+        h1 = F.xxhash64(F.lit(1), *values).cast("decimal(20,0)")
+        h2 = F.xxhash64(F.lit(2), *values).cast("decimal(20,0)")
         parts.append(raw.select(F.lit(feed).alias("feed"), "snapshot_file", "snapshot_ts", h1.alias("h1"), h2.alias("h2")))
     rows = reduce(DataFrame.unionByName, parts)
     per_file = rows.groupBy("feed", "snapshot_file").agg(
@@ -196,7 +213,7 @@ def repeated_records(spark: SparkSession, raw_dir: str) -> DataFrame:
     parts = []
     for feed in FEEDS:
         raw = read_feed(spark, raw_dir, feed)
-        content = [c for c in raw.columns if c != "snapshot_file"]
+        content = exact_values(raw, [c for c in raw.columns if c != "snapshot_file"])
         rows = raw.select(
             "snapshot_file", F.xxhash64(F.lit(1), *content).alias("h1"), F.xxhash64(F.lit(2), *content).alias("h2")
         )
@@ -220,7 +237,7 @@ def archive_raw(spark: SparkSession, raw_dir: str, archive_root: str) -> DataFra
     for feed in FEEDS:
         raw = read_feed(spark, raw_dir, feed).withColumn("capture_date", F.to_date("snapshot_ts"))
         path = f"{archive_root.rstrip('/')}/feed={feed}"
-        (raw.repartition("capture_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (raw.hint("rebalance", "capture_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy("capture_date").parquet(path))
         stored = spark.read.parquet(path)
         counts.append(stored.groupBy("capture_date").agg(

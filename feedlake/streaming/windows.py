@@ -44,11 +44,9 @@ class WindowCountWriter:
             ids = rows.filter(F.col("id").isNotNull()).select(*KEY, "id").distinct().persist(StorageLevel.MEMORY_AND_DISK)
             try:
                 stored = read_if_exists(spark, f"{self.root}/ids")
-                n = ids.count()
-                if stored is not None and n:
-                    ids = rows_with_unseen_keys(ids, stored, [*KEY, "id"], n)
-                if n:
-                    ids.write.mode("append").parquet(f"{self.root}/ids")
+                new = ids if stored is None else rows_with_unseen_keys(ids, stored, [*KEY, "id"])
+                if not new.isEmpty():
+                    new.write.mode("append").parquet(f"{self.root}/ids")
             finally:
                 ids.unpersist()
         finally:
