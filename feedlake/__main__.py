@@ -1,9 +1,12 @@
 """Command-line runs.
 
-``python -m feedlake refresh RAW_DIR WORK_DIR`` fetches every endpoint, saves
-raw snapshots, builds the three marts over all raw history and loads them
-into ``WORK_DIR/lake``; a failed required endpoint ends the run with an error
-after everything else is saved and loaded.
+``python -m feedlake refresh RAW_DIR WORK_DIR`` requests every endpoint listed in
+``RAW_DIR``, saves raw snapshots, builds the three marts over all raw history and
+loads them into ``WORK_DIR/lake``; a failed required endpoint ends the run with an
+error after everything else is saved and loaded.  ``--stops`` names a Parquet
+table with a ``stop_id`` column, and ``--stop-url`` the address of a stop's
+arrivals with ``%s`` for its id; both add one request per stop.  ``--replay``
+takes the responses stored in ``RAW_DIR`` instead of requesting any.
 
 ``python -m feedlake load RAW_DIR LAKE_DIR`` loads the marts from the raw
 tables alone.
@@ -17,14 +20,17 @@ current from the JSON snapshot files under ``RAW_ZONE/raw/<feed>``, every
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import logging
 import sys
 
-from feedlake.plans.fetching import refresh_lake
+from pyspark.sql import functions as F
+
+from feedlake.plans.fetching import refresh_lake, refresh_live
 from feedlake.plans.loads import load_marts, read_raw_feeds
 from feedlake.session import build_session
-from feedlake.sources.fetch import FatalFetchError
-from feedlake.sources.raw import FEEDS
+from feedlake.sources.fetch import FatalFetchError, endpoint_list
+from feedlake.sources.raw import FEEDS, read_endpoints
 from feedlake.streaming.lake import run_until_caught_up, start_lake_stream
 
 
@@ -36,7 +42,12 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--master", default=None, help="leave unset under spark-submit")
     parser.add_argument("--every", default="15 minutes")
     parser.add_argument("--once", action="store_true")
+    parser.add_argument("--replay", action="store_true")
+    parser.add_argument("--stops")
+    parser.add_argument("--stop-url")
     args = parser.parse_args(argv)
+    if bool(args.stops) != bool(args.stop_url):
+        parser.error("--stops and --stop-url belong together")
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(name)s %(levelname)s %(message)s")
     spark = build_session(args.master)
     try:
@@ -49,8 +60,14 @@ def main(argv: list[str] | None = None) -> int:
             ]
             run_until_caught_up(queries)
             return 0
-        if args.command == "refresh":
+        if args.command == "refresh" and args.replay:
             counts = refresh_lake(spark, args.raw_dir, args.work_dir, f"{args.work_dir}/lake", raise_on_fatal=True)
+        elif args.command == "refresh":
+            endpoints = read_endpoints(spark, args.raw_dir)
+            if args.stops:
+                endpoints = endpoint_list(endpoints, spark.read.parquet(args.stops), args.stop_url)
+            requests = endpoints.withColumn("requested_at", F.lit(dt.datetime.now(dt.timezone.utc)))
+            counts = refresh_live(spark, requests, args.work_dir, f"{args.work_dir}/lake", args.raw_dir)
         else:
             counts = load_marts(spark, read_raw_feeds(spark, args.raw_dir), args.work_dir)
         for c in counts:

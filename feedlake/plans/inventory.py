@@ -6,7 +6,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType
 
@@ -89,40 +89,26 @@ def snapshot_gaps(spark: SparkSession, raw_dir: str) -> DataFrame:
 def overtaken_files(inv: DataFrame, late_after_seconds: int = LATE_AFTER_SECONDS) -> DataFrame:
     """Late files, each with how many newer files of its source landed before it.
 
-    A file G overtakes a late file L when G was captured after L and landed
-    before it.  Because a file lands after its capture, such a G was captured
-    between L's capture and L's landing: the join is an equi-join on source
-    and capture hour over that window (a band join), not a join of all pairs.
-    Files recorded as landing before their capture are matched directly.
+    Files are counted without being paired.  Each gets its source's landing
+    rank.  The ranks of two files agree in their leading binary digits up to one
+    where the file that landed first has 0 and the other 1.  So for every digit
+    that is 1 in a file's rank, one running count over the files with the same
+    leading digits, newest capture first, finds the newer files with 0 there.
     """
-    late = inv.filter(F.col("delay_seconds") > late_after_seconds)
-    hour = F.expr("INTERVAL 1 HOUR")
-    late_hours = late.select(
-        "feed", "folder", "snapshot_file", "snapshot_ts", "landed_at",
-        F.explode(F.sequence(F.date_trunc("hour", "snapshot_ts"), F.date_trunc("hour", "landed_at"), hour)).alias("_h"),
-    )
-    regular = inv.filter(F.col("landed_at") >= F.col("snapshot_ts")).select(
-        "feed", "folder", F.col("snapshot_ts").alias("g_ts"), F.col("landed_at").alias("g_landed"),
-        F.date_trunc("hour", "snapshot_ts").alias("_h"),
-    )
-    band = late_hours.join(
-        regular,
-        [late_hours["feed"] == regular["feed"], late_hours["folder"].eqNullSafe(regular["folder"]), late_hours["_h"] == regular["_h"]],
-    ).filter((F.col("g_ts") > late_hours["snapshot_ts"]) & (F.col("g_landed") < late_hours["landed_at"]))
-    anomalies = inv.filter(F.col("landed_at") < F.col("snapshot_ts")).select(
-        "feed", "folder", F.col("snapshot_ts").alias("g_ts"), F.col("landed_at").alias("g_landed")
-    )
-    odd = late.join(anomalies, [late["feed"] == anomalies["feed"], late["folder"].eqNullSafe(anomalies["folder"])]).filter(
-        (F.col("g_ts") > late["snapshot_ts"]) & (F.col("g_landed") < late["landed_at"])
-    )
-    hits = band.select(late_hours["feed"], late_hours["snapshot_file"]).unionByName(
-        odd.select(late["feed"], late["snapshot_file"])
-    )
-    counts = hits.groupBy("feed", "snapshot_file").agg(F.count("*").alias("overtaken_by"))
-    return late.join(counts, ["feed", "snapshot_file"], "left").select(
-        "feed", "snapshot_file", "snapshot_ts", "landed_at", "delay_seconds",
-        F.coalesce(F.col("overtaken_by"), F.lit(0)).cast("long").alias("overtaken_by"),
+    source = Window.partitionBy("feed", "folder")
+    ranked = inv.filter(F.col("landed_at").isNotNull() & F.col("snapshot_ts").isNotNull()).withColumn(
+        "_rank", F.dense_rank().over(source.orderBy("landed_at"))
     )
+    digits = ranked.withColumn("_digits", F.length(F.bin(F.max("_rank").over(source)))).withColumn(
+        "_digit", F.explode(F.expr("sequence(0, _digits - 1)"))
+    ).withColumn("_one", F.expr("shiftright(_rank, _digit) & 1"))
+    newer = Window.partitionBy("feed", "folder", "_digit", F.expr("shiftright(_rank, _digit + 1)")).orderBy(
+        F.unix_micros("snapshot_ts").desc()
+    ).rangeBetween(Window.unboundedPreceding, -1)
+    counted = digits.withColumn("_first", F.sum(1 - F.col("_one")).over(newer))
+    return counted.filter((F.col("_one") == 1) & (F.col("delay_seconds") > late_after_seconds)).groupBy(
+        "feed", "snapshot_file", "snapshot_ts", "landed_at", "delay_seconds"
+    ).agg(F.coalesce(F.sum("_first"), F.lit(0)).cast("long").alias("overtaken_by"))
 
 
 def late_files(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -10,11 +10,10 @@ from __future__ import annotations
 
 import math
 
-from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedlake.functions.times import iso_instant
@@ -56,31 +55,27 @@ def forecast_pairs(fact: DataFrame) -> DataFrame:
 def score_forecast(pairs: DataFrame) -> DataFrame:
     """Train on every day but the last, score the last: per-station errors against persistence.
 
-    The feature table is checkpointed once (model fitting makes several passes
-    over it, and the scores read it again); the training features are cached
-    only while the model is fitted.
+    A row's averages (of its station, and of its station at that hour of day)
+    cover earlier days alone, in training as in scoring, so no row's label is
+    among its own features.  ``beats_persistence`` says whether the model's mean
+    error is below that of assuming no change.  The feature table is
+    checkpointed once, as fitting makes several passes over it.
     """
-    pairs = materialise(pairs)
-    last_day = pairs.select(F.max("target_date")).scalar()
-    train = pairs.filter(F.col("target_date") < last_day)
-    test = pairs.filter(F.col("target_date") == last_day)
-    profile = train.groupBy("station_id", "hour_of_day").agg(F.avg("bikes_next").alias("profile"))
-    station_mean = train.groupBy("station_id").agg(F.avg("bikes_next").alias("station_mean"))
-
-    def featurise(df):
-        return (df.join(profile, ["station_id", "hour_of_day"], "left").join(station_mean, "station_id", "left")
-                .withColumn("profile", F.coalesce("profile", "station_mean", "bikes").cast("double"))
-                .withColumn("station_mean", F.coalesce("station_mean", "bikes").cast("double")))
-
-    train_features = featurise(train).persist(StorageLevel.MEMORY_AND_DISK)
+    earlier = Window.orderBy(F.datediff("target_date", F.lit("1970-01-01"))).rangeBetween(Window.unboundedPreceding, -1)
+    station_mean = F.avg("bikes_next").over(earlier.partitionBy("station_id"))
+    profile = F.avg("bikes_next").over(earlier.partitionBy("station_id", "hour_of_day"))
+    features = materialise(
+        pairs.withColumn("station_mean", F.coalesce(station_mean, "bikes"))
+        .withColumn("profile", F.coalesce(profile, "station_mean"))
+    )
+    last_day = features.select(F.max("target_date")).scalar()
     model = Pipeline(stages=[
         OneHotEncoder(inputCols=["dow"], outputCols=["dow_vec"], handleInvalid="keep"),
         VectorAssembler(inputCols=["bikes", "total_docks", "ebikes", "fill", "hod_sin", "hod_cos", "dow_vec", "profile",
                                    "station_mean"], outputCol="features", handleInvalid="keep"),
         LinearRegression(featuresCol="features", labelCol="bikes_next", regParam=0.01),
-    ]).fit(train_features)
-    train_features.unpersist()
-    scored = model.transform(featurise(test))
+    ]).fit(features.filter(F.col("target_date") < last_day))
+    scored = model.transform(features.filter(F.col("target_date") == last_day))
     err = F.col("prediction") - F.col("bikes_next")
     return scored.groupBy("station_id").agg(
         F.count("*").alias("test_hours"),
@@ -88,7 +83,7 @@ def score_forecast(pairs: DataFrame) -> DataFrame:
         F.sqrt(F.avg(err * err)).alias("model_rmse"),
         F.avg(F.abs(F.col("bikes") - F.col("bikes_next"))).alias("persistence_mae"),
         F.avg(F.abs(F.col("profile") - F.col("bikes_next"))).alias("profile_mae"),
-    ).withColumn("scored_date", F.lit(last_day))
+    ).withColumn("beats_persistence", F.col("model_mae") < F.col("persistence_mae")).withColumn("scored_date", F.lit(last_day))
 
 
 def bike_availability_forecast(spark: SparkSession, raw_dir: str) -> DataFrame:

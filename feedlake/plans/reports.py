@@ -18,7 +18,7 @@ from feedlake.marts import bikes
 from feedlake.marts import status as st
 from feedlake.operators.dedupe import asc, desc_time, least_by
 from feedlake.operators.graph import connected_components
-from feedlake.operators.intervals import covered_hours, merge_closed_intervals
+from feedlake.operators.intervals import DAY_SECONDS, covered_hours, merge_closed_intervals
 from feedlake.operators.sequences import consecutive_pairs
 from feedlake.session import ensure_utc, materialise, new_work_dir
 from feedlake.sinks.merge import merge_name_history, name_observations
@@ -353,19 +353,25 @@ def bike_station_missing_hours(spark: SparkSession, raw_dir: str) -> DataFrame:
 def bike_station_turnover(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Per station and day, how much the bike count moved between consecutive valid readings.
 
-    Readings are ordered by their parsed report time within each station and
-    UTC day; ``bikes_taken`` and ``bikes_returned`` sum the decreases and
-    increases of the bike count, a proxy for rentals and returns.
+    A station's readings are ordered by their parsed report time;
+    ``bikes_taken`` and ``bikes_returned`` sum the decreases and increases of
+    the bike count, a proxy for rentals and returns.  A change belongs to the
+    UTC day of the later reading, so overnight changes count too.
     """
     valid = bikes.bike_readings(_raw(spark, raw_dir, "bikepoint"))
-    at = iso_instant("modified")
-    rows = valid.filter(at.isNotNull()).select("station_id", at.alias("_at"), F.to_date(at).alias("date"), "modified", "bikes")
-    w = Window.partitionBy("station_id", "date").orderBy("_at", "modified")
-    delta = rows.withColumn("_d", F.col("bikes").cast("long") - F.lag("bikes").over(w).cast("long"))
-    return delta.groupBy("station_id", "date").agg(
-        F.count("*").alias("readings"),
-        F.coalesce(F.sum(F.when(F.col("_d") < 0, -F.col("_d"))), F.lit(0)).cast("long").alias("bikes_taken"),
-        F.coalesce(F.sum(F.when(F.col("_d") > 0, F.col("_d"))), F.lit(0)).cast("long").alias("bikes_returned"),
+    readings = materialise(
+        valid.select("station_id", iso_instant("modified").alias("at"), "modified", F.col("bikes").cast("long").alias("bikes"))
+        .filter(F.col("at").isNotNull())
+    )
+    changes = consecutive_pairs(readings, ["station_id"], "at", "modified", ["bikes"], bucket_seconds=DAY_SECONDS).select(
+        "station_id", F.to_date("cur_at").alias("date"), F.lit(0).alias("reading"),
+        (F.col("cur_bikes") - F.col("prev_bikes")).alias("change"),
+    )
+    each = readings.select("station_id", F.to_date("at").alias("date"), F.lit(1).alias("reading"), F.lit(0).cast("long").alias("change"))
+    return each.unionByName(changes).groupBy("station_id", "date").agg(
+        F.sum("reading").alias("readings"),
+        F.sum(F.greatest(-F.col("change"), F.lit(0))).alias("bikes_taken"),
+        F.sum(F.greatest(F.col("change"), F.lit(0))).alias("bikes_returned"),
     )
 
 

@@ -93,26 +93,39 @@ def versions_of(observations: DataFrame, base_versions: DataFrame | None = None)
 def merge_name_history(spark: SparkSession, observations: DataFrame, path: str) -> DataFrame:
     """Merge name observations into the history table at ``path`` and return the new history.
 
-    Closed versions are kept as stored.  Each station's current version is
-    re-opened with the observations after its start; a different name closes
-    it and opens the next version.  Observations at or before the start of a
-    station's current version are already reflected and are ignored.
+    The order of merges makes no difference.  All observations are kept beside
+    the history, in ``<path>_observations``.  Where a station's new ones follow
+    all that it has, its closed versions stay as stored and its current one is
+    re-opened; a station with late ones is rebuilt from all its observations.
+    These are stored last, so a run that stopped midway is completed by
+    running it again.
     """
+    seen_path = f"{path.rstrip('/')}_observations"
+    columns = ["station_id", "snapshot_ts", "station_name"]
     stored = read_if_exists(spark, path)
     if stored is None:
-        history = versions_of(observations)
+        new = materialise(observations.select(columns))
+        history = versions_of(new)
     else:
-        current = stored.filter(F.col("is_current"))
-        closed = stored.filter(~F.col("is_current")).select(*HISTORY_COLUMNS)
+        starts = stored.select("station_id", F.col("valid_from").alias("snapshot_ts"), "station_name")
+        seen = read_if_exists(spark, seen_path)
+        known = starts if seen is None else seen.select(columns)
+        new = materialise(observations.select(columns).join(known, columns, "left_anti"))
+        last = known.groupBy("station_id").agg(F.max("snapshot_ts").alias("_last"))
+        late = materialise(
+            new.join(last, "station_id").filter(F.col("snapshot_ts") <= F.col("_last")).select("station_id").distinct()
+        )
+        of_late = known.unionByName(new).join(late, "station_id", "left_semi")
+        rebuilt = versions_of(of_late.groupBy("station_id", "snapshot_ts").agg(F.min("station_name").alias("station_name")))
+        kept = stored.join(late, "station_id", "left_anti")
+        current = kept.filter(F.col("is_current"))
+        closed = kept.filter(~F.col("is_current")).select(*HISTORY_COLUMNS)
         seeds = current.select("station_id", F.col("valid_from").alias("snapshot_ts"), "station_name")
         bases = current.select("station_id", (F.col("version") - 1).alias("_base"))
-        starts = current.select("station_id", F.col("valid_from").alias("_start"))
-        newer = observations.join(starts, "station_id", "left").filter(
-            F.col("_start").isNull() | (F.col("snapshot_ts") > F.col("_start"))
-        ).select("station_id", "snapshot_ts", "station_name")
-        reopened = versions_of(seeds.unionByName(newer), bases)
-        history = closed.unionByName(reopened.select(*HISTORY_COLUMNS))
+        reopened = versions_of(seeds.unionByName(new.join(late, "station_id", "left_anti")), bases)
+        history = closed.unionByName(reopened.select(*HISTORY_COLUMNS)).unionByName(rebuilt.select(*HISTORY_COLUMNS))
     history = materialise(history.select(*HISTORY_COLUMNS))
     history.write.mode("overwrite").parquet(path)
+    new.write.mode("append").parquet(seen_path)
     return history
 

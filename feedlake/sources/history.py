@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feedlake.session import new_work_dir
 from feedlake.sources.raw import read_feed_if_present
 from feedlake.sources.snapshots import SnapshotRead, read_snapshots
 
@@ -13,12 +14,17 @@ def feed_history(
 ) -> tuple[DataFrame | None, SnapshotRead | None]:
     """Union of the feed's raw table (under ``raw_dir``) and its snapshot files (under ``raw_root``).
 
-    Either source may be absent; the result is None when both are.  The
-    second value is the file read, so its corrupt files can be quarantined.
+    Either source may be absent; the result is None when both are.  The files
+    are parsed once, into Parquet, as every table of a mart reads them again.
+    The second value is the file read, so its corrupt files can be quarantined.
     """
     table = read_feed_if_present(spark, raw_dir, feed) if raw_dir else None
     files = read_snapshots(spark, raw_root, feed) if raw_root else None
-    parts = [p for p in (table, files.records if files else None) if p is not None]
+    parts = [] if table is None else [table]
+    if files:
+        parsed = f"{new_work_dir(spark, 'parsed')}/{feed}"
+        files.records.write.parquet(parsed)
+        parts.append(spark.read.schema(files.records.schema).parquet(parsed))
     if not parts:
         return None, files
     history = parts[0]

@@ -22,6 +22,6 @@ def test_load_twice_then_refresh_reports_fatal_fetch(data_root, scratch):
     assert len(rows) == 11 and all(r[2] == r[3] for r in rows)
     second = _run("load", f"{data_root}/sf0.001", f"{scratch}/lake")
     assert all(line.split("\t")[3] == "0" for line in second.stdout.strip().splitlines())
-    refresh = _run("refresh", f"{data_root}/sf0.001", f"{scratch}/work")
+    refresh = _run("refresh", f"{data_root}/sf0.001", f"{scratch}/work", "--replay")
     assert refresh.returncode == 2
     assert os.path.isdir(f"{scratch}/work/lake/refined/bikepoint/fact_bike")

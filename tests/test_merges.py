@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from feedlake.sinks.merge import merge_name_history, upsert_station_names
 
 
@@ -29,6 +31,18 @@ def test_history_merged_in_two_runs_equals_one_run(spark, scratch):
     assert sum(1 for r in once if r[0] == "B") == 1
 
 
+@pytest.mark.parametrize("order", [[0, 1, 2], [2, 1, 0], [1, 2, 0], [0, 2, 1]])
+def test_history_does_not_depend_on_the_order_of_merges(spark, scratch, order):
+    start = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    # made-up station names
+    names = ["Alpha", "Beta", "Beta", "Alpha", "Alpha", "Gamma", "Alpha", "Alpha", "Beta"]
+    rows = [("A", start + dt.timedelta(hours=9 * i), n) for i, n in enumerate(names)]
+    once = {tuple(r) for r in merge_name_history(spark, _obs(spark, rows), f"{scratch}/once").collect()}
+    for part in order:
+        merged = merge_name_history(spark, _obs(spark, rows[part::3]), f"{scratch}/parts")
+    assert {tuple(r) for r in merged.collect()} == once
+
+
 def test_upsert_updates_in_place_and_inserts(spark, scratch):
     path = f"{scratch}/stations"
     spark.createDataFrame([("s1", "One"), ("s2", "Two")], "station_id string, station_name string").write.parquet(path)
