@@ -467,6 +467,40 @@ def status_disruption_hours(spark: SparkSession, raw_dir: str) -> DataFrame:
     )
 
 
+def status_line_availability(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Share of each line's clock hours with a disruption, per day and per week from Monday.
+
+    Hours run from that of the first snapshot to that of the last.  Episodes are
+    cut to this span before they are expanded into hours, so an end date far in
+    the future costs nothing.
+    """
+    raw = _raw(spark, raw_dir, "tubestatus")
+    first = raw.select(F.date_trunc("hour", F.min("snapshot_ts"))).scalar()
+    last = raw.select(F.date_trunc("hour", F.max("snapshot_ts"))).scalar()
+    end = last + F.expr("INTERVAL 1 HOUR")
+    lines = raw.select(F.explode("lineStatuses.lineId").alias("line_id")).filter(F.col("line_id").isNotNull()).distinct()
+    days = lines.select("line_id", F.explode(F.sequence(F.to_date(first), F.to_date(last), F.expr("INTERVAL 1 DAY"))).alias("date"))
+    midnight = F.col("date").cast("timestamp")
+    seconds = F.unix_seconds(F.least(end, midnight + F.expr("INTERVAL 1 DAY"))) - F.unix_seconds(F.greatest(first, midnight))
+    disruptions = status_episodes(spark, raw_dir).filter(F.lower(F.trim("status")) != "good service").select(
+        "line_id", F.greatest("episode_start", first).alias("_start"), F.least("episode_end", end).alias("_end")
+    ).filter(F.col("_start") < F.col("_end"))
+    disrupted = covered_hours(disruptions, "_start", "_end").groupBy("line_id", F.to_date("hour_start").alias("date")).agg(
+        F.countDistinct("hour_start").alias("_disrupted")
+    )
+    periods = F.array(
+        F.struct(F.lit("day").alias("period"), F.col("date").alias("period_start")),
+        F.struct(F.lit("week").alias("period"), F.to_date(F.date_trunc("week", "date")).alias("period_start")),
+    )
+    return days.withColumn("_hours", (seconds / 3600).cast("int")).join(disrupted, ["line_id", "date"], "left").select(
+        "line_id", "_hours", F.coalesce("_disrupted", F.lit(0)).alias("_disrupted"), F.inline(periods)
+    ).groupBy("line_id", "period", "period_start").agg(
+        F.sum("_hours").cast("int").alias("hours"),
+        F.sum("_disrupted").cast("int").alias("disrupted_hours"),
+        (F.sum("_disrupted") / F.sum("_hours")).alias("disrupted_share"),
+    )
+
+
 # ---------------------------------------------------------------- history
 
 
