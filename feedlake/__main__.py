@@ -14,7 +14,7 @@ tables alone.
 ``python -m feedlake stream RAW_ZONE WORK_DIR`` keeps ``WORK_DIR/lake``
 current from the JSON snapshot files under ``RAW_ZONE/raw/<feed>``, every
 ``--every`` (15 minutes by default), with checkpoints under
-``WORK_DIR/checkpoints``; ``--once`` processes what has landed and stops.
+``WORK_DIR/checkpoints`` and malformed files listed under ``WORK_DIR/unreadable``; ``--once`` processes what has landed and stops.
 """
 
 from __future__ import annotations
@@ -55,7 +55,7 @@ def main(argv: list[str] | None = None) -> int:
             queries = [
                 start_lake_stream(spark, f"{args.raw_dir}/raw/{feed}", feed, f"{args.work_dir}/lake",
                                   f"{args.work_dir}/checkpoints/{feed}", fmt="json", available_now=args.once,
-                                  processing_time=args.every)
+                                  processing_time=args.every, unreadable=f"{args.work_dir}/unreadable/{feed}")
                 for feed in FEEDS
             ]
             run_until_caught_up(queries)

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from feedlake.marts.bikes import bike_readings
 from feedlake.operators.dedupe import latest_per_key
 from feedlake.streaming.lake import FILE_SCOPE
-from feedlake.streaming.sources import raw_file_stream
+from feedlake.streaming.sources import raw_file_stream, with_file_landing
 from feedlake.streaming.state import VersionedTable
 
 BOARD_COLUMNS = ["station_id", "station_name", "snapshot_ts", "modified", "bikes", "empty_docks", "total_docks", "ebikes"]
@@ -36,7 +36,7 @@ class BoardBatchWriter:
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
-        cached = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        cached = with_file_landing(batch).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             candidates = latest_readings(bike_readings(cached, FILE_SCOPE))
             previous = self.table.read_before(spark, epoch_id)

@@ -65,10 +65,10 @@ def start_window_stream(
 
 def window_counts(spark: SparkSession, root: str) -> DataFrame:
     """Final (naptan_id, window_start, rows, predictions) from the stored partials."""
-    attempts = completed_attempts(f"{root.rstrip('/')}/rows", EPOCH_PREFIX)
+    attempts = list(completed_attempts(f"{root.rstrip('/')}/rows", EPOCH_PREFIX))
     if not attempts:
         return spark.createDataFrame([], "naptan_id string, window_start timestamp, rows bigint, predictions bigint")
-    partial = spark.read.parquet(*[attempts[e] for e in sorted(attempts)])
+    partial = spark.read.parquet(*attempts)
     rows = partial.groupBy(*KEY).agg(F.sum("rows").cast("long").alias("rows"))
     ids = read_if_exists(spark, f"{root.rstrip('/')}/ids")
     if ids is None:

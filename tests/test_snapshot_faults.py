@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from feedlake.functions.jsontext import json_body_kind
 from feedlake.plans.inventory import exact_values
-from feedlake.sources.snapshots import read_snapshots
+from feedlake.sources.snapshots import quarantine_corrupt, read_snapshots
 
 
 def save(root: str, name: str, body: str) -> None:
@@ -27,6 +27,7 @@ def test_wrong_type_costs_one_field_and_cut_text_the_file(spark, scratch):
     assert rows == [("a", 5), ("b", None), ("c", 7)]
     assert read.records.count() == read.records.select("id").count() == 3
     assert [r["snapshot_file"] for r in read.corrupt_files.collect()] == ["raw/arrivals/S1/arrivals_20260302_001500.json"]
+    assert [quarantine_corrupt(read, f"{scratch}/quarantine") for _ in range(2)] == [1, 0]  # a second run lists nothing again
 
 
 def test_empty_folder_is_an_absent_feed(spark, scratch):
