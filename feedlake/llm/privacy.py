@@ -4,7 +4,7 @@ A term that stands beside protected values far more often than elsewhere
 discloses them even where the value is blanked.  Counts over the whole corpus
 give each term's disclosure, the share of its occurrences that are beside a
 protected value.  Terms above one threshold are generalised, above a second
-removed.
+removed.  The terms are a table that is joined to the words of the texts.
 """
 
 from __future__ import annotations
@@ -15,7 +15,8 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlake.llm.tables import store
@@ -23,13 +24,16 @@ from feedlake.llm.words import text_pieces, word_hashes, word_spans
 
 KINDS = ("email", "ip", "card", "phone")
 TERM = "term"
+#: Names of the kinds of spans by number; the last one is for terms that are removed.
+NAMES = (*KINDS, TERM, TERM)
 #: Words on either side of a protected value that count as beside it.
 BESIDE_WORDS = 3
 #: Least share of a term's occurrences beside protected values for generalising and for removing it.
 GENERALISE, REMOVE = 0.5, 0.9
-#: A term counts when it stands beside this many different values, and beside one in SUPPORT_SHARE of all.
-#: So there are never more than 2 * BESIDE_WORDS * SUPPORT_SHARE terms, however large the corpus.
-LEAST_VALUES, SUPPORT_SHARE = 5, 10_000
+#: A term counts when it stands beside this many different values, in a corpus of any size.
+LEAST_VALUES = 5
+#: Size of the sieve that spares most words the join with the terms.
+SIEVE_BITS = 1 << 25
 
 _LOCAL_PART = frozenset("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -81,7 +85,7 @@ def protected_spans(text: str) -> list[Span]:
 
 
 def _beside(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(term, value) for the words beside every protected value."""
+    """(term, hash, value) for the words beside every protected value."""
     for batch in batches:
         terms, values = [], []
         for text in batch.column(0).to_pylist():
@@ -92,7 +96,7 @@ def _beside(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 own = [w for w in before + after if not _DIGIT.search(w) and "@" not in w]
                 terms += [w.translate(_SMALL) for w in own]
                 values += [text[start:end]] * len(own)
-        yield pa.record_batch([pa.array(terms, pa.string()), pa.array(values, pa.string())], ["term", "value"])
+        yield pa.record_batch([pa.array(terms, pa.string()), pa.array(_hashes_of(terms).view(np.int64)), pa.array(values, pa.string())], ["term", "hash", "value"])
 
 
 def _hashes_of(terms: list[str]) -> np.ndarray:
@@ -102,36 +106,117 @@ def _hashes_of(terms: list[str]) -> np.ndarray:
     return out
 
 
-def _count_terms(hashes: np.ndarray):
-    """(hash, n): how often each of the sorted hashes occurs in a batch of texts."""
+def _sieve(terms: DataFrame) -> np.ndarray | None:
+    """Bits for the ``hash`` column, of the same size for any number of terms; None without terms.
+
+    A word whose bit is not set is no term.  The others are joined to the
+    table, which decides.
+    """
+    slot = F.col("hash").bitwiseAND(F.lit(SIEVE_BITS - 1))
+    parts = terms.select(F.floor(slot / 32768).alias("part"), (slot % 32768).alias("bit")).groupBy("part").agg(F.bitmap_construct_agg("bit").alias("bits")).collect()
+    if not parts:
+        return None
+    sieve = np.zeros((SIEVE_BITS // 32768, 4096), np.uint8)
+    for part, bits in parts:
+        sieve[part] = np.frombuffer(bits, np.uint8)
+    return sieve.reshape(-1)
+
+
+def _passes(sieve: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """The places of the hashes whose bit is set."""
+    slot = hashes & np.uint64(SIEVE_BITS - 1)
+    return np.flatnonzero(sieve[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & 1)
+
+
+def _count_words(sieve: Broadcast):
+    """(hash, n): how often each word that passes the sieve occurs in a batch of texts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts = np.zeros(len(hashes), np.int64)
             for _, _, raw, at in text_pieces(batch.column(0)):
                 own = word_hashes(raw, *word_spans(raw, at)[:2])
-                place = np.minimum(np.searchsorted(hashes, own), len(hashes) - 1)
-                counts += np.bincount(place[hashes[place] == own], minlength=len(hashes))
-            some = np.flatnonzero(counts)
-            yield pa.record_batch([pa.array(hashes[some].view(np.int64)), pa.array(counts[some])], ["hash", "n"])
+                some, counts = np.unique(own[_passes(sieve.value, own)], return_counts=True)
+                yield pa.record_batch([pa.array(some.view(np.int64)), pa.array(counts.astype(np.int64))], ["hash", "n"])
+
+    return run
+
+
+def _place_words(sieve: Broadcast):
+    """(of, hash, start, end) of each word that passes the sieve, in code points, for texts with their digests."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, _, raw, at in text_pieces(batch.column(1)):
+                starts, ends, word_at = word_spans(raw, at)
+                own = word_hashes(raw, starts, ends)
+                some = _passes(sieve.value, own)
+                row = np.searchsorted(word_at, some, side="right") - 1
+                points = np.concatenate([[0], np.cumsum((raw & 0xC0) != 0x80)])
+                begin = points[at[row]]
+                yield pa.record_batch([
+                    batch.column(0).take(pa.array(first + row)), pa.array(own[some].view(np.int64)),
+                    pa.array((points[starts[some]] - begin).astype(np.int32)), pa.array((points[ends[some]] - begin).astype(np.int32)),
+                ], ["of", "hash", "start", "end"])
+
+    return run
+
+
+def disclosing_terms(docs: DataFrame, text: str = "text", least: float = GENERALISE) -> DataFrame:
+    """(term, hash, disclosure) of the terms that give protected values away."""
+    beside = docs.select(text).mapInArrow(_beside, "term string, hash long, value string")
+    pairs = beside.groupBy("term", "hash", "value").agg(F.count("*").alias("n"))
+    near = pairs.groupBy("term", "hash").agg(F.count("*").alias("values"), F.sum("n").alias("near"))
+    near = store(near.where(F.col("values") >= LEAST_VALUES), "beside")
+    sieve = _sieve(near)
+    if sieve is None:
+        return near.select("term", "hash", F.lit(0.0).alias("disclosure"))
+    counted = docs.select(text).mapInArrow(_count_words(docs.sparkSession.sparkContext.broadcast(sieve)), "hash long, n long")
+    share = F.col("near") / F.greatest("near", F.coalesce("n", F.lit(0)))
+    shares = near.join(counted.groupBy("hash").agg(F.sum("n").alias("n")), "hash", "left").select("term", "hash", share.alias("disclosure"))
+    return store(shares.where(F.col("disclosure") >= least), "terms")
+
+
+def _term_spans(docs: DataFrame, text: str) -> DataFrame | None:
+    """(of, terms): the spans of disclosing terms in each text that has some, by the text's digest; None without terms."""
+    terms = disclosing_terms(docs, text)
+    sieve = _sieve(terms)
+    if sieve is None:
+        return None
+    placed = docs.select(_digest(text), text).mapInArrow(
+        _place_words(docs.sparkSession.sparkContext.broadcast(sieve)), "of binary, hash long, start int, end int").distinct()
+    kind = F.when(F.col("disclosure") >= REMOVE, F.lit(len(KINDS) + 1)).otherwise(F.lit(len(KINDS)))
+    spans = placed.join(terms, "hash").groupBy("of").agg(F.collect_list(F.struct("start", kind.alias("kind"), "end")).alias("terms"))
+    return store(spans, "term-spans")
+
+
+def _digest(text: str) -> Column:
+    return F.unhex(F.md5(F.col(text))).alias("of")
+
+
+def _find(with_text: bool):
+    """(id, of, spans): the protected values of each text, and the text itself if asked for."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kind = pa.list_(pa.struct([("start", pa.int32()), ("kind", pa.int32()), ("end", pa.int32())]))
+        for batch in batches:
+            spans = pa.array([[s._asdict() for s in protected_spans(t or "")] for t in batch.column(2).to_pylist()], kind)
+            yield pa.record_batch([batch.column(0), batch.column(1), spans, batch.column(2)][: 3 + with_text], ["id", "of", "spans", "text"][: 3 + with_text])
 
     return run
 
 
-def disclosing_terms(docs: DataFrame, text: str = "text", least: float = GENERALISE) -> dict[str, float]:
-    """The terms that give protected values away, with their disclosure; the size of the list is bounded."""
-    beside = docs.select(text).mapInArrow(_beside, "term string, value string")
-    pairs = store(beside.groupBy("term", "value").agg(F.count("*").alias("n")), "beside")
-    values = pairs.select("value").distinct().count()
-    wanted = max(LEAST_VALUES, values / SUPPORT_SHARE)
-    terms = pairs.groupBy("term").agg(F.count("*").alias("values"), F.sum("n").alias("near")).where(F.col("values") >= wanted).collect()
-    if not terms:
-        return {}
-    hashes = _hashes_of([r["term"] for r in terms])
-    counted = docs.select(text).mapInArrow(_count_terms(np.sort(hashes)), "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
-    total = dict(counted.collect())
-    shares = {r["term"]: r["near"] / max(total.get(int(h), 0), r["near"]) for r, h in zip(terms, hashes.view(np.int64))}
-    return {term: share for term, share in shares.items() if share >= least}
+def _clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(id, spans, clean): the texts with their spans replaced or taken out."""
+    for batch in batches:
+        texts = []
+        for text, spans in zip(batch.column(2).to_pylist(), batch.column(1).to_pylist()):
+            text, out, done = text or "", [], 0
+            for span in spans:
+                if span["start"] >= done:
+                    out += [text[done : span["start"]], "" if span["kind"] > len(KINDS) else f"[{NAMES[span['kind']].upper()}]"]
+                done = max(done, span["end"])
+            texts.append("".join([*out, text[done:]]))
+        yield pa.record_batch([batch.column(0), batch.column(1), pa.array(texts, pa.string())], ["id", "spans", "clean"])
 
 
 def sanitise(docs: DataFrame, key: str = "doc_id", text: str = "text", with_text: bool = True) -> DataFrame:
@@ -142,37 +227,17 @@ def sanitise(docs: DataFrame, key: str = "doc_id", text: str = "text", with_text
     give way to their kind in brackets; terms above REMOVE are taken out.  A
     null text counts as empty.  Rows are treated one by one.
     """
-    terms = docs.sparkSession.sparkContext.broadcast(disclosing_terms(docs, text))
-    names = (*KINDS, TERM)
-
-    def find(t: str) -> list[Span]:
-        spans = protected_spans(t)
-        if terms.value:
-            taken = list(spans)
-            for m in _WORD.finditer(t):
-                if m[0].translate(_SMALL) in terms.value and all(m.end() <= s.start or m.start() >= s.end for s in taken):
-                    spans.append(Span(m.start(), len(KINDS), m.end()))
-            spans.sort()
-        return spans
-
-    def cleaned(t: str, spans: list[Span]) -> str:
-        out, done = [], 0
-        for start, kind, end in spans:
-            if start >= done:
-                gone = kind == len(KINDS) and terms.value[t[start:end].translate(_SMALL)] >= REMOVE
-                out += [t[done:start], "" if gone else f"[{names[kind].upper()}]"]
-            done = max(done, end)
-        return "".join([*out, t[done:]])
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("kind", pa.string())]))
-        for batch in batches:
-            texts = [t or "" for t in batch.column(1).to_pylist()]
-            found = [find(t) for t in texts]
-            columns = [batch.column(0), pa.array([[{"start": s, "end": e, "kind": names[k]} for s, k, e in x] for x in found], kind)]
-            if with_text:
-                columns.append(pa.array([cleaned(t, x) for t, x in zip(texts, found)], pa.string()))
-            yield pa.record_batch(columns, ["id", "spans", "clean"][: len(columns)])
-
-    form = f"id {docs.schema[key].dataType.simpleString()}, spans array<struct<start: int, end: int, kind: string>>"
-    return docs.select(F.col(key).alias("id"), text).mapInArrow(run, form + ", clean string" * with_text).withColumnRenamed("id", key)
+    terms = _term_spans(docs, text)
+    form = f"id {docs.schema[key].dataType.simpleString()}, "
+    spans = "spans array<struct<start: int, kind: int, end: int>>"
+    found = docs.select(F.col(key).alias("id"), _digest(text), F.col(text).alias("text")).mapInArrow(
+        _find(with_text), f"{form}of binary, {spans}" + ", text string" * with_text)
+    if terms is not None:
+        apart = F.expr("filter(terms, t -> NOT exists(spans, s -> s.start < t.end AND t.start < s.end))")
+        found = found.join(terms, "of", "left").withColumn(
+            "spans", F.when(F.col("terms").isNull(), F.col("spans")).otherwise(F.array_sort(F.concat("spans", apart))))
+    if with_text:
+        found = found.select("id", "spans", "text").mapInArrow(_clean, f"{form}{spans}, clean string")
+    names = F.array(*[F.lit(name) for name in NAMES])
+    named = F.transform("spans", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), F.get(names, s["kind"]).alias("kind")))
+    return found.select(F.col("id").alias(key), named.alias("spans"), *["clean"] * with_text)

@@ -125,6 +125,15 @@ def test_privacy_patterns_and_disclosing_terms(spark):
     assert found[74]["clean"] == "call [PHONE] or 10.0.0.256 and [IP], card [CARD]."
 
 
+def test_terms_need_no_more_support_in_a_large_corpus(spark):
+    # Invented addresses.
+    many = [" ".join(f"u{i}x{k}@mail.example.com and so on it went" for k in range(1000)) for i in range(60)]
+    texts = [f"é the contactline: user{i}@mail.example.com was here" for i in range(5)] + ["the was here of é"] * 60
+    found = {r["doc_id"]: r for r in privacy.sanitise(texts_frame(spark, texts + many)).collect()}
+    assert found[0]["clean"] == "é the  [EMAIL] was here"
+    assert [tuple(s) for s in found[0]["spans"]] == [(6, 18, "term"), (19, 41, "email")]
+
+
 @pytest.mark.parametrize("text", ["a@b.cd+x@e.fg", "@@a@b.c", "a@b", "é" * 5 + "x.y@a-b.c.d.", "1.2.3.4.5.6.7.8", "a" * 50_000 + "@"])
 def test_emails_are_those_of_the_plain_pattern(text):
     plain = re.finditer(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", text[-100:] if len(text) > 1000 else text)
