@@ -3,13 +3,17 @@
 A term that stands beside protected values far more often than elsewhere
 discloses them even where the value is blanked.  Counts over the whole corpus
 give each term's disclosure, the share of its occurrences that are beside a
-protected value.  Terms above one threshold are generalised, above a second
-removed.  The terms are a table that is joined to the words of the texts.
+protected value.  That holds for labels, which stand beside many values, and
+for names, which stand beside one: the share for all values is never below the
+share for a single one, which is the term's pointwise mutual information with
+it less the value's own information, as a probability.  Terms above one
+threshold are generalised, above a second removed.  The terms are a table that is joined to the words of the texts.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -30,10 +34,12 @@ NAMES = (*KINDS, TERM, TERM)
 BESIDE_WORDS = 3
 #: Least share of a term's occurrences beside protected values for generalising and for removing it.
 GENERALISE, REMOVE = 0.5, 0.9
-#: A term counts when it stands beside this many different values, in a corpus of any size.
-LEAST_VALUES = 5
+#: A term counts when it stands beside protected values this many times, be it one value or many, in a corpus of any size.
+LEAST_TIMES = 3
 #: Size of the sieve that spares most words the join with the terms.
 SIEVE_BITS = 1 << 25
+#: Word counts that a task holds before it adds them up.
+COUNTS_HELD = 1 << 20
 
 _LOCAL_PART = frozenset("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -42,6 +48,8 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DIGIT = re.compile(r"[0-9]")
 _WORD = re.compile(r"[^ \t-\r]+")
+#: Fits every word that can stand in a protected value: one with a digit or @, or the marks between digits alone.
+_PART = re.compile(r"[0-9@]|^[().-]+$")
 _SMALL = {c: c + 32 for c in range(65, 91)}
 
 
@@ -85,18 +93,21 @@ def protected_spans(text: str) -> list[Span]:
 
 
 def _beside(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(term, hash, value) for the words beside every protected value."""
+    """(term, hash) of every word that stands beside protected values, once for each place."""
     for batch in batches:
-        terms, values = [], []
+        terms = []
         for text in batch.column(0).to_pylist():
             spans = protected_spans(text) if text else []
+            if not spans:
+                continue
+            words = list(_WORD.finditer(text))
+            starts, ends = [m.start() for m in words], [m.end() for m in words]
+            near = set()
             for start, _, end in spans:
-                before = _WORD.findall(text[max(0, start - 200) : start])[-BESIDE_WORDS:]
-                after = _WORD.findall(text[end : end + 200])[:BESIDE_WORDS]
-                own = [w for w in before + after if not _DIGIT.search(w) and "@" not in w]
-                terms += [w.translate(_SMALL) for w in own]
-                values += [text[start:end]] * len(own)
-        yield pa.record_batch([pa.array(terms, pa.string()), pa.array(_hashes_of(terms).view(np.int64)), pa.array(values, pa.string())], ["term", "hash", "value"])
+                first, last = bisect_right(ends, start), bisect_left(starts, end)
+                near.update(range(max(0, first - BESIDE_WORDS), min(len(words), last + BESIDE_WORDS)))
+            terms += [words[k][0].translate(_SMALL) for k in near if not _PART.search(words[k][0])]
+        yield pa.record_batch([pa.array(terms, pa.string()), pa.array(_hashes_of(terms).view(np.int64))], ["term", "hash"])
 
 
 def _hashes_of(terms: list[str]) -> np.ndarray:
@@ -129,14 +140,27 @@ def _passes(sieve: np.ndarray, hashes: np.ndarray) -> np.ndarray:
 
 
 def _count_words(sieve: Broadcast):
-    """(hash, n): how often each word that passes the sieve occurs in a batch of texts."""
+    """(hash, n): how often each word that passes the sieve occurs; counts are added up before they leave the task."""
+
+    def added(parts: list[pa.Table]) -> pa.Table:
+        return pa.concat_tables(parts).group_by("hash").aggregate([("n", "sum")]).rename_columns(["hash", "n"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts, rows = [], 0
         for batch in batches:
             for _, _, raw, at in text_pieces(batch.column(0)):
                 own = word_hashes(raw, *word_spans(raw, at)[:2])
                 some, counts = np.unique(own[_passes(sieve.value, own)], return_counts=True)
-                yield pa.record_batch([pa.array(some.view(np.int64)), pa.array(counts.astype(np.int64))], ["hash", "n"])
+                parts.append(pa.table({"hash": some.view(np.int64), "n": counts.astype(np.int64)}))
+                rows += len(some)
+                if rows >= COUNTS_HELD:
+                    parts = [added(parts)]
+                    rows = parts[0].num_rows
+                    if rows >= COUNTS_HELD // 2:
+                        yield from parts[0].to_batches()
+                        parts, rows = [], 0
+        if parts:
+            yield from added(parts).to_batches()
 
     return run
 
@@ -163,10 +187,8 @@ def _place_words(sieve: Broadcast):
 
 def disclosing_terms(docs: DataFrame, text: str = "text", least: float = GENERALISE) -> DataFrame:
     """(term, hash, disclosure) of the terms that give protected values away."""
-    beside = docs.select(text).mapInArrow(_beside, "term string, hash long, value string")
-    pairs = beside.groupBy("term", "hash", "value").agg(F.count("*").alias("n"))
-    near = pairs.groupBy("term", "hash").agg(F.count("*").alias("values"), F.sum("n").alias("near"))
-    near = store(near.where(F.col("values") >= LEAST_VALUES), "beside")
+    near = docs.select(text).mapInArrow(_beside, "term string, hash long").groupBy("term", "hash").agg(F.count("*").alias("near"))
+    near = store(near.where(F.col("near") >= LEAST_TIMES), "beside")
     sieve = _sieve(near)
     if sieve is None:
         return near.select("term", "hash", F.lit(0.0).alias("disclosure"))
@@ -233,9 +255,8 @@ def sanitise(docs: DataFrame, key: str = "doc_id", text: str = "text", with_text
     found = docs.select(F.col(key).alias("id"), _digest(text), F.col(text).alias("text")).mapInArrow(
         _find(with_text), f"{form}of binary, {spans}" + ", text string" * with_text)
     if terms is not None:
-        apart = F.expr("filter(terms, t -> NOT exists(spans, s -> s.start < t.end AND t.start < s.end))")
         found = found.join(terms, "of", "left").withColumn(
-            "spans", F.when(F.col("terms").isNull(), F.col("spans")).otherwise(F.array_sort(F.concat("spans", apart))))
+            "spans", F.when(F.col("terms").isNull(), F.col("spans")).otherwise(F.array_sort(F.concat("spans", "terms"))))
     if with_text:
         found = found.select("id", "spans", "text").mapInArrow(_clean, f"{form}{spans}, clean string")
     names = F.array(*[F.lit(name) for name in NAMES])

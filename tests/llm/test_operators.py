@@ -134,6 +134,14 @@ def test_terms_need_no_more_support_in_a_large_corpus(spark):
     assert [tuple(s) for s in found[0]["spans"]] == [(6, 18, "term"), (19, 41, "email")]
 
 
+def test_names_beside_a_single_value_disclose_it(spark):
+    # Invented people.
+    texts = ["ask Zebedee at z.q@mail.example.com today", "zebedee has z.q@mail.example.com now", "to zebedee z.q@mail.example.com or"]
+    texts += ["ask at has now today to or"] * 9
+    found = {r["doc_id"]: r["clean"] for r in privacy.sanitise(texts_frame(spark, texts)).collect()}
+    assert [found[i] for i in range(4)] == ["ask  at [EMAIL] today", " has [EMAIL] now", "to  [EMAIL] or", texts[3]]
+
+
 @pytest.mark.parametrize("text", ["a@b.cd+x@e.fg", "@@a@b.c", "a@b", "é" * 5 + "x.y@a-b.c.d.", "1.2.3.4.5.6.7.8", "a" * 50_000 + "@"])
 def test_emails_are_those_of_the_plain_pattern(text):
     plain = re.finditer(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", text[-100:] if len(text) > 1000 else text)
