@@ -2,7 +2,8 @@
 
 The random part follows Efraimidis and Spirakis: every document draws an
 exponential key, divided by its quality weight, and documents are taken in
-the order of their keys until the token budget of the source is spent.
+the order of their keys, leaving out those that the rest of the source's token
+budget has no room for, until no other fits.
 """
 
 from __future__ import annotations
@@ -18,8 +19,6 @@ MOST_PASSES = 3
 SOURCE_WEIGHTS = (5, 2, 1)
 #: Key ranges for which sizes are summed before single documents are ordered.
 KEY_RANGES = 4096
-#: Documents picked for their size to close what is left of a source's budget.
-CLOSING_DOCS = 3
 
 
 def text_size(text: str) -> Column:
@@ -64,7 +63,7 @@ def with_draws(docs: DataFrame, key: str, source: str, text: str, seed: int) ->
 
 
 def source_cuts(slim: DataFrame, weights: tuple[float, ...] = SOURCE_WEIGHTS) -> DataFrame:
-    """One row for each source: its size, target, whole passes, and where in the order of draws its budget ends.
+    """One row for each source: its size, target, whole passes, and the runs in the order of draws that spend its budget.
 
     Sums over ranges of draws find the range in which the budget ends, and only
     the documents of that range are put in order, so that no source is gathered
@@ -78,37 +77,43 @@ def source_cuts(slim: DataFrame, weights: tuple[float, ...] = SOURCE_WEIGHTS) ->
         passes = min(MOST_PASSES, int(t // total[s])) if total[s] else 0
         rows.append((s, i, total[s], t, passes, max(0.0, t - passes * total[s])))
     cuts = slim.sparkSession.createDataFrame(rows, "_name string, part int, source_size long, target double, passes int, budget double")
-    worded = slim.where("_size > 0").join(F.broadcast(cuts), F.col("_source").eqNullSafe(F.col("_name")))
-
-    spans = worded.groupBy("part", "_span").agg(F.sum("_size").alias("span_size"), F.first("budget").alias("budget"))
-    earlier = Window.partitionBy("part").orderBy("_span").rowsBetween(Window.unboundedPreceding, -1)
-    spans = spans.withColumn("before", F.coalesce(F.sum("span_size").over(earlier), F.lit(0)))
-    edges = spans.where("budget > 0 AND before < budget AND before + span_size >= budget").select("part", F.col("_span").alias("edge"), "before")
-
-    edge_docs = worded.join(F.broadcast(edges), "part").where("_span = edge")
-    reached = F.col("before") + F.sum("_size").over(Window.partitionBy("part").orderBy("_draw", "_id"))
-    last = edge_docs.withColumn("reached", reached).where("reached <= budget").groupBy("part").agg(
-        F.max(F.struct("_draw", "_id")).alias("last"), F.max("reached").alias("reached"))
-    cuts = cuts.join(edges, "part", "left").join(last, "part", "left")
-    cuts = store(cuts.withColumn("gap", F.col("budget") - F.coalesce("reached", "before")), "mix-cuts")
-
-    # What is left of a budget is closed with the largest documents that still fit, one after another.
-    cuts = cuts.withColumn("closing", F.array().cast(f"array<{dict(slim.dtypes)['_id']}>"))
-    for _ in range(CLOSING_DOCS):
-        fits = slim.where("_size > 0").join(F.broadcast(cuts), F.col("_source").eqNullSafe(F.col("_name"))).where(
-            ~_chosen() & (F.col("_size") <= F.col("gap")))
-        fits = fits.groupBy("part").agg(F.max(F.struct("_size", "_draw", "_id")).alias("fit"))
-        cuts = store(cuts.join(fits, "part", "left").withColumns({
-            "closing": F.when(F.col("fit").isNull(), F.col("closing")).otherwise(F.array_append("closing", F.col("fit._id"))),
-            "gap": F.col("gap") - F.coalesce(F.col("fit._size"), F.lit(0)),
-        }).drop("fit"), "mix-cuts")
+    worded = slim.where("_size > 0").join(F.broadcast(cuts.select("_name", "part")), F.col("_source").eqNullSafe(F.col("_name")))
+
+    # Each turn takes documents by their draws up to the first that does not fit, and the next one goes on after it.
+    place = f"struct<_draw: double, _id: {dict(slim.dtypes)['_id']}>"
+    cuts = store(cuts.withColumns({
+        "gap": F.col("budget"), "after": F.lit(None).cast(place), "runs": F.array().cast(f"array<struct<after: {place}, stop: {place}, most: double>>"),
+    }), "mix-cuts")
+    while not cuts.where("gap >= 1").isEmpty():
+        fits = worded.join(F.broadcast(cuts.where("gap >= 1").select("part", "gap", "after")), "part").where(
+            (F.col("_size") <= F.col("gap")) & (F.col("after").isNull() | (_place() > F.col("after"))))
+        spans = fits.groupBy("part", "_span").agg(F.sum("_size").alias("span_size"), F.first("gap").alias("gap"))
+        earlier = Window.partitionBy("part").orderBy("_span").rowsBetween(Window.unboundedPreceding, -1)
+        spans = spans.withColumn("before", F.coalesce(F.sum("span_size").over(earlier), F.lit(0)))
+        edges = store(spans.where("before <= gap AND before + span_size > gap").select("part", "_span", "before"), "mix-edges")
+        reached = F.col("before") + F.sum("_size").over(Window.partitionBy("part").orderBy("_draw", "_id"))
+        ends = fits.join(F.broadcast(edges), ["part", "_span"]).withColumn("reached", reached).groupBy("part").agg(
+            F.min(F.when(F.col("reached") > F.col("gap"), _place())).alias("stop"),
+            F.coalesce(F.max(F.when(F.col("reached") <= F.col("gap"), F.col("reached"))), F.first("before")).alias("taken"))
+        # Without a stop all that is left fits, or nothing is left.
+        run = F.array(F.struct("after", "stop", F.col("gap").alias("most")))
+        cuts = store(cuts.join(F.broadcast(ends), "part", "left").withColumns({
+            "runs": F.when(F.col("gap") >= 1, F.concat("runs", run)).otherwise(F.col("runs")),
+            "gap": F.when(F.col("stop").isNull(), 0.0).otherwise(F.col("gap") - F.col("taken")),
+            "after": F.col("stop"),
+        }).drop("stop", "taken"), "mix-cuts")
     return cuts
 
 
+def _place() -> Column:
+    """A document's place in the order of draws."""
+    return F.struct("_draw", "_id")
+
+
 def _chosen() -> Column:
-    """Whether a document comes before the end of its source's budget, or closes it."""
-    return F.expr("edge IS NOT NULL AND (_span < edge OR _span = edge AND last IS NOT NULL AND struct(_draw, _id) <= last"
-                  " OR coalesce(array_contains(closing, _id), false))")
+    """Whether a document is in one of the runs that spend its source's budget."""
+    return F.exists("runs", lambda r: (F.col("_size") <= r["most"]) & (r["after"].isNull() | (_place() > r["after"]))
+                    & (r["stop"].isNull() | (_place() < r["stop"])))
 
 
 def with_copies(drawn: DataFrame, cuts: DataFrame) -> DataFrame:

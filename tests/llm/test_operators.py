@@ -98,6 +98,16 @@ def test_mix_meets_targets_and_repeats_itself(spark):
     assert mixed == {i: c for i, *_, c in plan if c}
 
 
+def test_mix_goes_on_after_a_document_that_does_not_fit(spark):
+    rows = [(1000 * s + i, "w " * (3000 if i == 0 else 5), f"s{s}") for s in range(6) for i in range(1000)]
+    plan = mixing.mix_plan(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    for source in {r["source"] for r in plan}:
+        own = [r for r in plan if r["source"] == source]
+        gap = own[0]["target"] - sum(r["size"] * r["copies"] for r in own)
+        least = min(r["copies"] for r in own)
+        assert 0 <= gap < min(r["size"] for r in own if r["copies"] == least)
+
+
 def test_urls_rules_and_aliases(spark):
     def canonical(to):
         return f'<html><link rel="canonical" href="{to}"></html>'
