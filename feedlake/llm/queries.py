@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlake.llm import bpe, jaccard, licenses, lines, mixing, privacy, quality_model, quality_rules, topk, urls
+from feedlake.llm import bpe, jaccard, licenses, lines, main_text, mixing, privacy, quality_model, quality_rules, topk, urls, whitening
 
 RANKS = "byte_bpe_multi_50k.tiktoken"
 
@@ -90,3 +90,14 @@ def find_private_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     counts = [F.expr(f"size(filter(spans, x -> x.kind = '{k}'))").cast("long").alias(f"n_{k}") for k in privacy.KINDS]
     base = listed.format(f"filter(spans, x -> x.kind <> '{privacy.TERM}')")
     return found.select("doc_id", *counts, F.sha2(F.expr(base), 256).alias("base_sha256"), F.expr(listed.format("spans")).alias("spans"))
+
+
+def extract_page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page's main text and its length in characters."""
+    found = main_text.extract_main_text(_table(spark, tables_dir, "pages").select("page_id", "url", "html"))
+    return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def whiten_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every usable vector along the four strongest components, fitted to the distinct vectors."""
+    return whitening.whiten(_table(spark, tables_dir, "embeddings"))

@@ -24,6 +24,7 @@ _IS_WORD[[0x20, *range(0x09, 0x0E)]] = False
 #: Byte values from 1 on, so that a zero byte changes a hash too; capital letters as small ones.
 _VALUE = np.arange(1, 257, dtype=np.uint64)
 _VALUE[65:91] += np.uint64(32)
+_EXACT_VALUE = np.arange(1, 257, dtype=np.uint64)
 
 _powers: dict[int, np.ndarray] = {}
 
@@ -83,10 +84,10 @@ def word_spans(raw: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     return starts, ends, np.searchsorted(starts, at)
 
 
-def word_hashes(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A hash of each word, from prefix sums of a polynomial over the bytes."""
+def word_hashes(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray, exact: bool = False) -> np.ndarray:
+    """A hash of each word, from prefix sums of a polynomial over the bytes; with ``exact``, A-Z differ from a-z."""
     sums = np.zeros(len(raw) + 1, np.uint64)
-    np.cumsum(_VALUE[raw] * _power_table(_BASE, len(raw)), out=sums[1:])
+    np.cumsum((_EXACT_VALUE if exact else _VALUE)[raw] * _power_table(_BASE, len(raw)), out=sums[1:])
     return mix((sums[ends] - sums[starts]) * _power_table(_INVERSE, len(raw) + 1)[starts])
 
 
