@@ -30,8 +30,9 @@ DEFAULT_RULES = (
     UrlRule("allow", "org", "/fr/"),
 )
 _CAPITALS, _SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-_LINK = r"""(?i)<link\b[^>]*\brel\s*=\s*["']?canonical\b[^>]*>"""
-_REFRESH = r"""(?i)<meta\b[^>]*\bhttp-equiv\s*=\s*["']?refresh\b[^>]*>"""
+#: Tags that name another address of the page, and the attribute text that leads up to it.
+_CANONICAL = r"""(?is)<link\b(?=[^>]*\brel\s*=\s*["']?canonical\b)[^>]*?\bhref\s*=\s*["']?([^"'>\s]+)"""
+_REFRESH = r"""(?is)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*["']?refresh\b)[^>]*?\burl\s*=\s*["']?([^"'>\s]+)"""
 
 
 def url_host(url: Column) -> Column:
@@ -53,17 +54,48 @@ def fitting_rule(host: Column, path: Column, rules: tuple[UrlRule, ...]) -> Colu
     return out
 
 
-def alias_target(url: Column, html: Column) -> Column:
-    """The absolute address that a page redirects to or names as canonical; null if it does neither."""
-    tag = F.when(html.rlike(_LINK), F.regexp_extract(html, _LINK, 0)).when(html.rlike(_REFRESH), F.regexp_extract(html, _REFRESH, 0))
-    to = F.regexp_extract(tag, r"""(?i)(?:\bhref\s*=\s*["']?|\burl\s*=\s*["']?)([^"'>\s]+)""", 1)
-    root = F.regexp_extract(url, r"(?s)^.*?://[^/?#]*", 0)
-    return F.when(to.contains("://"), to).when(to.startswith("/") & ~to.startswith("//"), F.concat(root, to))
+def resolve(target: Column, url: Column) -> Column:
+    """The absolute address of a link found on the page at ``url``.
+
+    Null for a null or empty target, a mere fragment, a scheme without ``//`` such as
+    ``mailto:``, and a relative target on a page without an address of its own.
+    """
+    to = F.replace(target, F.lit("&amp;"), F.lit("&"))
+    root = F.nullif(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*", 0), F.lit(""))
+    page = F.concat(root, url_path(url))
+    folder = F.concat(root, F.regexp_replace(url_path(url), "[^/]*$", ""))
+    folder = F.when(folder.endswith("/"), folder).otherwise(F.concat(folder, F.lit("/")))
+    return (
+        F.when(to.rlike("^[A-Za-z][A-Za-z0-9+.-]*://"), to)
+        .when((to == "") | to.startswith("#") | to.rlike("^[A-Za-z][A-Za-z0-9+.-]*:"), F.lit(None))
+        .when(to.startswith("//"), F.concat(F.regexp_extract(url, "(?s)^(.*?:)//", 1), to))
+        .when(to.startswith("/"), F.concat(root, to))
+        .when(to.startswith("?"), F.concat(page, to))
+        .otherwise(F.concat(folder, to))
+    )
+
+
+def plain_path(path: Column) -> Column:
+    """A path with ``.`` and ``..`` followed."""
+    steps = F.aggregate(
+        F.split(path, "/"), F.array().cast("array<string>"),
+        lambda way, x: F.when(x == "..", F.slice(way, 1, F.greatest(F.size(way) - 1, F.lit(1)))).when(x == ".", way).otherwise(F.array_append(way, x)),
+    )
+    return F.when(path.contains("/."), F.array_join(steps, "/")).otherwise(path)
 
 
 def place(url: Column) -> Column:
-    """One name for the addresses of one page: without scheme, query, fragment and closing slash."""
-    return F.concat(url_host(url), F.regexp_replace(url_path(url), "/+$", ""))
+    """One name for the addresses of one page: host, path and query, without scheme and fragment; null where there is no ``://``."""
+    query = F.regexp_extract(url, r"(?s)^.*?://[^?#]*(\?[^#]*)", 1)
+    return F.when(F.instr(url, "://") > 0, F.concat(url_host(url), F.regexp_replace(plain_path(url_path(url)), "/+$", ""), query))
+
+
+def alias_links(pages: DataFrame, url: str, html: str) -> DataFrame:
+    """(from, to): every page's address with its canonical address and with the one that it redirects to, where it has them."""
+    body, address = F.col(f"`{html}`"), F.col(f"`{url}`")
+    targets = F.array(*[F.nullif(F.regexp_extract(body, tag, 1), F.lit("")) for tag in (_CANONICAL, _REFRESH)])
+    found = pages.where(body.rlike("(?i)canonical|http-equiv")).select(address.alias("from"), F.explode(targets).alias("target"))
+    return found.select("from", resolve(F.col("target"), F.col("from")).alias("to")).where("to IS NOT NULL")
 
 
 def filter_urls(pages: DataFrame, key: str, url: str, html: str, rules: tuple[UrlRule, ...] = DEFAULT_RULES) -> DataFrame:
@@ -72,22 +104,21 @@ def filter_urls(pages: DataFrame, key: str, url: str, html: str, rules: tuple[Ur
     The longest rule that fits decides.  Without one, a page is allowed if a
     rule allows one of its aliases, else blocked if a rule blocks one, else
     allowed.  Aliases are the connected components of redirects and canonical
-    links between places.  A null address, or one without ``://``, has an empty
-    host and path, no aliases, and is allowed.
+    links between places; a page without either has none.  A null address, or one without ``://``, has an empty
+    host and path, no aliases, and is allowed.  Repeated rows get equal
+    verdicts, and an empty table gives an empty result.
     """
-    address, body = F.col(url), F.col(html)
-    spot = F.when(F.instr(address, "://") > 0, place(address))
-    linked = F.when(body.rlike("(?i)canonical|http-equiv"), alias_target(address, body))
-    edges = pages.select(spot.alias("a"), place(linked).alias("b"), address.alias("from"), linked.alias("to")).where("a != b")
+    address = F.col(f"`{url}`")
+    edges = alias_links(pages, url, html).withColumns({"a": place(F.col("from")), "b": place(F.col("to"))}).where("a != b")
     names = link_components(edges)
 
     # Addresses that pages only point to are judged by the rules too.
     ends = edges.select(F.explode(F.array("from", "to")).alias("u"))
-    judged = ends.select(place(F.col("u")).alias("node"), fitting_rule(url_host(F.col("u")), url_path(F.col("u")), rules)["verdict"].alias("v")).distinct()
+    judged = ends.select(place(F.col("u")).alias("node"), fitting_rule(url_host(F.col("u")), plain_path(url_path(F.col("u"))), rules)["verdict"].alias("v")).distinct()
     decided = names.join(judged, "node").groupBy("component").agg(F.min("v").alias("carried"))
     carried = names.join(decided, "component").select(F.col("node").alias("spot"), "carried")
 
-    own = pages.select(F.col(key), url_host(address).alias("host"), url_path(address).alias("path"), spot.alias("spot"))
+    own = pages.select(F.col(f"`{key}`").alias(key), url_host(address).alias("host"), url_path(address).alias("path"), place(address).alias("spot"))
     own = own.withColumn("fit", fitting_rule(F.col("host"), F.col("path"), rules))
     return own.join(carried, "spot", "left").select(
         key, "host", "path", F.col("fit.rule").alias("rule"), F.coalesce("fit.verdict", "carried", F.lit("allow")).alias("verdict")
