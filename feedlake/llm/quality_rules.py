@@ -38,6 +38,11 @@ RULES = (
     Rule("few_stop_words", "stop_ratio", 0.02, None),
     Rule("repeated_lines", "dup_line_ratio", None, 0.5),
 )
+#: Columns that a verdict consists of.
+MEASURES = (
+    "n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_stop_words", "n_repeat_words", "repeat_ratio", "mean_word_chars",
+    "symbol_ratio", "stop_ratio", "dup_line_ratio", "failed", "kept",
+)
 BASE_RULES = ("too_few_words", "repeated_words")
 
 
@@ -108,13 +113,15 @@ def judge_quality(docs: DataFrame, text: str = "text", rules: tuple[Rule, ...] =
     Every row gets a verdict of its own; a null or empty text fails for want
     of words.  One projection does all, without a shuffle or a user function.
     """
-    return measure_text(docs, text).withColumn("failed", failed_rules(rules)).withColumn("kept", F.size("failed") == 0)
+    measured = measure_text(docs, text).withColumn("failed", failed_rules(rules)).withColumn("kept", F.size("failed") == 0)
+    # Spark copies measures into a filter to move it below them, and each copy holds copies of what it is made from.
+    # It leaves the filter above a projection with a row number, so the verdict comes out of one.
+    verdict = F.when(F.monotonically_increasing_id() >= 0, F.struct(*MEASURES)).alias("_verdict")
+    others = [F.col(f"`{c}`") for c in measured.columns if c not in MEASURES]
+    return measured.select(*others, verdict).select(*others, "_verdict.*")
 
 
 def keep_good(docs: DataFrame, text: str = "text", rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """The documents that fail no rule, with their own columns only."""
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row")
-    judged = judge_quality(docs.select(row, F.col(text).alias("_text")), "_text", rules)
-    # Tested on a row number, which stops the filter from being pushed below the measures with all of them copied into it.
-    place = F.when(F.col("kept"), F.monotonically_increasing_id())
-    return judged.select("_row", place.alias("_place")).where("_place IS NOT NULL").select("_row.*")
+    return judge_quality(docs.select(row, F.col(f"`{text}`").alias("_text")), "_text", rules).where("kept").select("_row.*")

@@ -41,6 +41,16 @@ def test_quality_measures(spark):
     assert kept.columns == ["doc_id", "text", "source", "n_words", "size"]
 
 
+def test_a_filter_on_the_verdict_keeps_the_plan_small(spark):
+    judged = quality_rules.judge_quality(texts_frame(spark, ODD_TEXTS))
+
+    def plan_size(df):
+        return len(df._jdf.queryExecution().optimizedPlan().toString())
+
+    assert [r["doc_id"] for r in judged.where("kept AND n_repeat_words < 9 AND NOT symbol_ratio > 1").collect()] == [8, 9]
+    assert plan_size(judged.where("kept AND n_repeat_words < 9")) < 1.2 * plan_size(judged)
+
+
 def test_line_dedup_removes_later_long_passages(spark):
     def line(name, n):
         return " ".join(f"{name}{i}" for i in range(n))
