@@ -30,8 +30,8 @@ from feedlake.plans.fetching import refresh_lake, refresh_live
 from feedlake.plans.loads import load_marts, read_raw_feeds
 from feedlake.session import build_session
 from feedlake.sources.fetch import FatalFetchError, endpoint_list
-from feedlake.sources.raw import FEEDS, read_endpoints
-from feedlake.streaming.lake import run_until_caught_up, start_lake_stream
+from feedlake.sources.raw import read_endpoints
+from feedlake.streaming.lake import refresh_from_files
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -52,13 +52,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session(args.master)
     try:
         if args.command == "stream":
-            queries = [
-                start_lake_stream(spark, f"{args.raw_dir}/raw/{feed}", feed, f"{args.work_dir}/lake",
-                                  f"{args.work_dir}/checkpoints/{feed}", fmt="json", available_now=args.once,
-                                  processing_time=args.every, unreadable=f"{args.work_dir}/unreadable/{feed}")
-                for feed in FEEDS
-            ]
-            run_until_caught_up(queries)
+            refresh_from_files(spark, args.raw_dir, args.work_dir, args.once, args.every)
             return 0
         if args.command == "refresh" and args.replay:
             counts = refresh_lake(spark, args.raw_dir, args.work_dir, f"{args.work_dir}/lake", raise_on_fatal=True)

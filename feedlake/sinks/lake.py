@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from feedlake.functions.hashing import row_hash
 from feedlake.operators.dedupe import earliest_per_key
+from feedlake.sinks.replace import finish_replacement
 
 log = logging.getLogger(__name__)
 
@@ -70,8 +71,13 @@ def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def read_stored(spark: SparkSession, path: str) -> DataFrame | None:
-    """The stored refined table (which must carry ``id``), or None before its first load."""
+    """The stored refined table (which must carry ``id``), or None before its first load.
+
+    A replacement that an earlier run didn't finish is finished first.
+    """
     stored = read_if_exists(spark, path)
+    if stored is None and finish_replacement(spark, path):
+        stored = read_if_exists(spark, path)
     if stored is None:
         return None
     if "id" not in stored.columns:

@@ -17,6 +17,7 @@ PLAN_MODULES = [
     "feedlake.plans.integrity",
     "feedlake.plans.learning",
     "feedlake.plans.loads",
+    "feedlake.plans.service",
 ]
 
 
