@@ -13,7 +13,7 @@ from feedlake.sinks.repair import repair_lake
 from feedlake.sinks.replace import put_in_place, stage_table
 
 
-def _tables(spark, lake):
+def stored_tables(spark, lake):
     """Every stored table's rows, repeated ones included."""
     stored = {(f, t): read_stored(spark, table_location(lake, f, t)) for f, tables in MART_TABLES.items() for t in tables}
     return {k: sorted(map(str, df.collect())) for k, df in stored.items() if df is not None}
@@ -27,7 +27,7 @@ def test_repaired_lake_equals_one_load(spark, data_root, scratch):
     load_marts(spark, feeds, f"{scratch}/lake")
     load_marts(spark, feeds, f"{scratch}/fresh")
     counts = repair_lake(spark, feeds, f"{scratch}/lake")
-    assert _tables(spark, f"{scratch}/lake") == _tables(spark, f"{scratch}/fresh")
+    assert stored_tables(spark, f"{scratch}/lake") == stored_tables(spark, f"{scratch}/fresh")
     assert sum(c.removed_rows for c in counts) > 0 and all(c.stored_rows == c.removed_rows + c.kept_rows for c in counts)
     assert all(c.removed_rows == 0 for c in repair_lake(spark, feeds, f"{scratch}/lake"))
     assert all(c.new_rows == 0 for c in load_marts(spark, feeds, f"{scratch}/lake"))
