@@ -13,12 +13,13 @@ from collections.abc import Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedlake.marts import MART_TABLES
 from feedlake.marts.build import persisted_mart
 from feedlake.session import ensure_utc, new_work_dir
 from feedlake.sinks.catalog import register_lake_views
-from feedlake.sinks.lake import LoadCount, append_unseen, audit_frame, load_tables, read_stored, table_location
+from feedlake.sinks.lake import LoadCount, append_unseen, audit_frame, load_tables, read_stored, table_location, without_withdrawn_days
 from feedlake.sources.raw import FEEDS, read_feed_if_present
 
 log = logging.getLogger(__name__)
@@ -56,7 +57,8 @@ def load_marts(
     Feeds load concurrently (separate Spark jobs sharing the executors); within
     a feed, dimensions are written before the fact, so a run that stops midway
     leaves no fact row whose dimensions were not attempted.  ``tables`` limits
-    the load to those table names (all when None).
+    the load to those table names (all when None).  Snapshots of days that were
+    withdrawn from the lake are left out.
     """
     ensure_utc(spark)
     wanted = set(tables) if tables is not None else None
@@ -68,7 +70,10 @@ def load_marts(
         order = [t for t in MART_TABLES[feed] if wanted is None or t in wanted]
         present.append((feed, order))
     with ThreadPoolExecutor(max_workers=max(1, len(present))) as pool:
-        futures = [pool.submit(_load_feed, spark, feed, raw_feeds[feed], lake_root, order) for feed, order in present]
+        futures = [
+            pool.submit(_load_feed, spark, feed, without_withdrawn_days(raw_feeds[feed], lake_root, F.to_date("snapshot_ts")), lake_root, order)
+            for feed, order in present
+        ]
         counts = [c for f in futures for c in f.result()]
     register_stored_views(spark, lake_root)
     return counts

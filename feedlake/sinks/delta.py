@@ -2,7 +2,7 @@
 
 Refined rows don't say which snapshot they come from, so a late file can't be
 judged by them.  The lake therefore keeps a compact history under
-``history/<feed>``: of the rows that agree on everything that matters to a table, the earliest.  It
+``history/<feed>``: of each capture day's rows that agree on everything that matters to a table, the earliest.  It
 is small beside the raw zone and only ever appended to.
 
 New files touch some keys of each table.  Only the history of these keys is
@@ -10,12 +10,16 @@ read, once as it was and once with the new rows, and the two results tell
 which refined rows come and go.  Where none goes, the table is appended to;
 where one does, the table is derived again from its history and replaced.  The
 new rows join the history last, so a run that stops midway is completed by running it again.
+
+Capture days that prove faulty can be withdrawn: ``withdrawn`` lists them, and
+neither the history nor a later load looks at their rows any more.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -27,8 +31,10 @@ from feedlake.functions.times import hour_key, iso_instant
 from feedlake.marts import MART_TABLES, arrivals, bikes, status
 from feedlake.operators.dedupe import earliest_per_key
 from feedlake.session import ensure_utc
-from feedlake.sinks.lake import distinct_ids, read_if_exists, read_stored, table_location, unseen_rows
-from feedlake.sinks.replace import put_in_place, stage_table
+from feedlake.sinks.lake import (
+    WITHDRAWN, distinct_ids, read_if_exists, read_stored, table_location, unseen_rows, without_withdrawn_days,
+)
+from feedlake.sinks.replace import discard_staged, put_in_place, stage_table
 
 log = logging.getLogger(__name__)
 
@@ -84,28 +90,30 @@ def _hour(text: str) -> F.Column:
 
 def history_rows(feed: str, raw: DataFrame) -> dict[str, DataFrame]:
     """The rows of ``raw`` that the feed's histories keep, by history."""
+    day = F.to_date("snapshot_ts").alias("capture_day")
     if feed == "bikepoint":
         # Other properties matter only as the first sight of a reading.
         counted = F.col("key").isin(bikes.PROPERTY_KEYS)
         rows = bikes.explode_properties(raw).withColumns({"key": F.when(counted, F.col("key")), "value": F.when(counted, F.col("value"))})
-        earliest = rows.groupBy("station_id", "station_name", "modified", "key", "value").agg(F.min("snapshot_ts").alias("snapshot_ts"))
+        same = [day, "station_id", "station_name", "modified", "key", "value"]
+        earliest = rows.groupBy(*same).agg(F.min("snapshot_ts").alias("snapshot_ts"))
         return {"properties": earliest.withColumns({"hour": _hour("modified"), "time_id": hour_key(iso_instant("modified"))})}
     if feed == "tubestatus":
         rows = status.status_periods(raw).drop("snapshot_file")
-        earliest = rows.groupBy(*[c for c in rows.columns if c != "snapshot_ts"]).agg(F.min("snapshot_ts").alias("snapshot_ts"))
+        earliest = rows.groupBy(day, *[c for c in rows.columns if c != "snapshot_ts"]).agg(F.min("snapshot_ts").alias("snapshot_ts"))
         ends = {f"{end}_hour": _hour(f"{end}_time") for end in ("start", "end")}
         return {"periods": earliest.withColumns(ends | {f"{end}_time_id": hour_key(iso_instant(f"{end}_time")) for end in ("start", "end")})}
-    rows = arrivals.predictions(raw).withColumn("hour", _hour("expected_arrival"))
+    rows = arrivals.predictions(raw).withColumns({"hour": _hour("expected_arrival"), "capture_day": day})
 
     def earliest_of(key: str, *payload: str) -> DataFrame:
         order = ["snapshot_ts", "expected_arrival", *payload]
-        return earliest_per_key(rows.select(key, *order), [key], order, payload=order)
+        return earliest_per_key(rows.select("capture_day", key, *order), ["capture_day", key], order, payload=order)
 
     return {
-        "vehicles": rows.select("vehicle_id").distinct(),
+        "vehicles": rows.select("capture_day", "vehicle_id").distinct(),
         "lines": earliest_of("line_id", "line_name", "mode"),
         "stations": earliest_of("station_id", "station_name"),
-        "hours": rows.groupBy("hour").agg(F.min("expected_arrival").alias("expected_arrival")),
+        "hours": rows.groupBy("capture_day", "hour").agg(F.min("expected_arrival").alias("expected_arrival")),
         "predictions": earliest_of("fact_arrival_id", "station_id", "vehicle_id", "time_to_station", "line_id"),
     }
 
@@ -121,6 +129,12 @@ def record_history(raw_feeds: Mapping[str, DataFrame | None], lake_root: str) ->
             rows.write.mode("append").parquet(history_location(lake_root, feed, name))
 
 
+def read_history(spark: SparkSession, lake_root: str, feed: str, history: str) -> DataFrame | None:
+    """The rows of a history, without withdrawn days; None if the lake has none."""
+    rows = read_if_exists(spark, history_location(lake_root, feed, history))
+    return None if rows is None else without_withdrawn_days(rows, lake_root, F.col("capture_day"))
+
+
 def _touched(history: DataFrame, new: DataFrame, keys: list[str]) -> DataFrame:
     """History rows whose keys the new rows have; adaptive execution sends the new keys to the history if they are few."""
     touched = new.select(*keys).distinct()
@@ -148,16 +162,43 @@ def refresh_table(spark: SparkSession, feed: str, table: str, new: DataFrame, hi
             return DeltaCount(feed, table, n, 0, had)
     finally:
         after.unpersist()
-    staged = stage_table(distinct_ids(derive.refine(history.unionByName(new))), path)
-    now = spark.read.parquet(staged).select("id")
-    total, kept = now.count(), now.join(stored.select("id"), "id", "left_semi").count()
-    put_in_place(spark, staged, path)
+    return derive_again(spark, feed, table, history.unionByName(new), path)
+
+
+def derive_again(spark: SparkSession, feed: str, table: str, history: DataFrame, path: str) -> DeltaCount:
+    """Replace a stored table with what its whole history gives, unless that is what it holds."""
+    stored = read_stored(spark, path)
+    staged = stage_table(distinct_ids(DERIVATIONS[feed][table].refine(history)), path)
+    now = spark.read.schema(stored.schema).parquet(staged).select("id")
+    had, total, kept = stored.count(), now.count(), now.join(stored.select("id"), "id", "left_semi").count()
+    if had == total == kept:
+        discard_staged(spark, staged)
+    else:
+        put_in_place(spark, staged, path)
     return DeltaCount(feed, table, total - kept, had - kept, kept)
 
 
+def withdraw_days(spark: SparkSession, lake_root: str, days: Iterable[dt.date]) -> list[DeltaCount]:
+    """Take the snapshots captured on these days (UTC) out of every table, and restore what the others say.
+
+    Added rows are those restored.  The days are listed before any table
+    changes, so a run that stops midway is completed by running it again.
+    """
+    ensure_utc(spark)
+    spark.createDataFrame([(d,) for d in days], "capture_day date").write.mode("append").parquet(f"{lake_root}/{WITHDRAWN}")
+    tables = [(f, t, table_location(lake_root, f, t)) for f, names in MART_TABLES.items() for t in names]
+    counts = []
+    for feed, table, path in tables:
+        history = read_history(spark, lake_root, feed, DERIVATIONS[feed][table].history)
+        if history is not None and read_stored(spark, path) is not None:
+            counts.append(derive_again(spark, feed, table, history, path))
+    return counts
+
+
 def _refresh_feed(spark: SparkSession, feed: str, raw: DataFrame, lake_root: str) -> list[DeltaCount]:
+    raw = without_withdrawn_days(raw, lake_root, F.to_date("snapshot_ts"))
     new = {name: rows.persist(StorageLevel.MEMORY_AND_DISK) for name, rows in history_rows(feed, raw).items()}
-    histories = {name: read_if_exists(spark, history_location(lake_root, feed, name)) for name in new}
+    histories = {name: read_history(spark, lake_root, feed, name) for name in new}
 
     def refresh(table: str) -> DeltaCount:
         name = DERIVATIONS[feed][table].history

@@ -18,7 +18,7 @@ from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlake.functions.hashing import row_hash
@@ -28,6 +28,8 @@ from feedlake.sinks.replace import finish_replacement
 log = logging.getLogger(__name__)
 
 AUDIT_SCHEMA = "feed string, table_name string, batch_rows bigint, new_rows bigint"
+# Table of the capture days whose snapshots were taken out of the lake.
+WITHDRAWN = "withdrawn"
 FIRST_LOAD_CONDITIONS = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
 
@@ -85,6 +87,14 @@ def read_stored(spark: SparkSession, path: str) -> DataFrame | None:
     return stored
 
 
+def without_withdrawn_days(rows: DataFrame, lake_root: str, day: Column) -> DataFrame:
+    """Rows whose capture day has not been withdrawn from the lake."""
+    withdrawn = read_if_exists(rows.sparkSession, f"{lake_root.rstrip('/')}/{WITHDRAWN}")
+    if withdrawn is None:
+        return rows
+    return rows.join(withdrawn.select(F.col("capture_day").alias("_withdrawn")).distinct(), day == F.col("_withdrawn"), "left_anti")
+
+
 def unseen_rows(spark: SparkSession, batch: DataFrame, path: str) -> DataFrame:
     """Rows of an id-bearing batch whose id is not stored at ``path``."""
     stored = read_stored(spark, path)

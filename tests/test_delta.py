@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
 from feedlake.plans.loads import load_marts, read_raw_feeds
-from feedlake.sinks.delta import record_history, refresh_lake_delta
+from feedlake.sinks.delta import record_history, refresh_lake_delta, withdraw_days
 from tests.test_repair import stored_tables
 
 
@@ -38,3 +40,19 @@ def test_lake_without_history_is_refused(spark, data_root, scratch):
     load_marts(spark, feeds, scratch)
     with pytest.raises(ValueError, match="no history"):
         refresh_lake_delta(spark, feeds, scratch)
+
+
+def test_withdrawn_day_leaves_what_the_other_days_give(spark, data_root, scratch):
+    feeds = read_raw_feeds(spark, f"{data_root}/sf0.01")
+    load_marts(spark, feeds, f"{scratch}/lake")
+    record_history(feeds, f"{scratch}/lake")
+    day = dt.date(2026, 3, 5)
+    counts = withdraw_days(spark, f"{scratch}/lake", [day])
+    others = {f: raw.where(F.to_date("snapshot_ts") != F.lit(day)) for f, raw in feeds.items()}
+    load_marts(spark, others, f"{scratch}/fresh")
+    assert stored_tables(spark, f"{scratch}/lake") == stored_tables(spark, f"{scratch}/fresh")
+    assert sum(c.removed_rows for c in counts) > 0 and sum(c.added_rows for c in counts) > 0
+    assert all(c.added_rows == c.removed_rows == 0 for c in withdraw_days(spark, f"{scratch}/lake", [day]))
+    # Neither a load of all rows nor a refresh brings the day back.
+    assert all(c.new_rows == 0 for c in load_marts(spark, feeds, f"{scratch}/lake"))
+    assert all(c.added_rows == c.removed_rows == 0 for c in refresh_lake_delta(spark, feeds, f"{scratch}/lake"))
