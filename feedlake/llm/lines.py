@@ -27,7 +27,8 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", lea
     Earlier means a smaller id, then a smaller place.  Rows that repeat id and
     text count as one text.
     """
-    line = F.trim(F.col("line"))
+    # Copies may differ in their line ends and in blanks at either end of a line.
+    line = F.btrim(F.col("line"), F.lit(" \t\r"))
     lines = docs.where(F.col(text) != "").select(F.col(key).alias("id"), _text_key(F.col(text)).alias("of"), F.posexplode(F.split(text, "\n")).alias("place", "line"))
     lines = lines.where(line != "").select(
         "id", "of", "place", F.xxhash64(line).alias("hash"),

@@ -26,10 +26,10 @@ _LINE = 256
 
 
 def whole_vectors(vectors: DataFrame, key: str, vector: str, scale: int) -> DataFrame:
-    """(id, v): components as floor(scale * x); rows with a null vector or a null or non-finite component are left out."""
+    """(id, v): components as floor(scale * x); rows with a null id or vector, or a null or non-finite component, are left out."""
     x = F.col(vector)
     usable = x.isNotNull() & ~F.exists(x, lambda c: c.isNull() | F.isnan(c) | (F.abs(c) == float("inf")))
-    return vectors.where(usable).select(
+    return vectors.where(usable & F.col(key).isNotNull()).select(
         F.col(key).alias("id"), F.transform(x, lambda c: F.floor(c.cast("double") * scale).cast("double")).alias("v"))
 
 
@@ -113,7 +113,7 @@ def top_scores(queries: DataFrame, vectors: DataFrame, k: int = 20, key: str = "
     Vectors count as whole numbers floor(scale * x), so scores are exact as
     long as they stay below 2**53.  Ties go to the smaller id; a query with
     fewer than k other vectors gets them all.  Shorter vectors count as filled up with
-    zeros.  Rows with a null vector, or a null or non-finite component, take
+    zeros.  Rows with a null id or vector, or a null or non-finite component, take
     no part.  A repeated id takes part once for each row.
     """
     spark, form = queries.sparkSession, "query_id long, id long, score long"

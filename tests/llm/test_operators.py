@@ -56,10 +56,11 @@ def test_line_dedup_removes_later_long_passages(spark):
         return " ".join(f"{name}{i}" for i in range(n))
 
     long, a, b, c = line("l", 60), line("a", 20), line("b", 20), line("c", 20)
-    texts = [f"start\n{long}\nend", f"{long}\nown text", f"{a}\n{b}\n{c}", f"x\n{a}\n{b}\n{c}\ny", f"{a}\n{b}", f"{long}\n\n{long}", None, "", "short", "short"]
+    texts = [f"start\n{long}\nend", f"{long}\nown text", f"{a}\n{b}\n{c}", f"x\n{a}\n{b}\n{c}\ny", f"{a}\n{b}", f"{long}\n\n{long}", None, "", "short", "short",
+             f"{a}\r\n {b}\t\r\n{c}\r\nnew"]
     found = {r["doc_id"]: r["text"] for r in lines.remove_repeated_lines(texts_frame(spark, texts)).collect()}
-    expected = [texts[0], "own text", texts[2], "x\ny", texts[4], "", None, "", "short", "short"]
-    assert [found[i] if found[i] is None else found[i].strip() for i in range(10)] == expected
+    expected = [texts[0], "own text", texts[2], "x\ny", texts[4], "", None, "", "short", "short", "new"]
+    assert [found[i] if found[i] is None else found[i].strip() for i in range(11)] == expected
     assert lines.remove_repeated_lines(texts_frame(spark, texts).limit(0)).collect() == []
 
 
@@ -80,7 +81,7 @@ def test_bpe_agrees_with_whole_texts_and_back(spark, chunk, overlap):
 def test_top_scores_agree_with_all_scores(spark):
     rng = np.random.default_rng(3)
     rows = [(i, [float(x) for x in rng.normal(size=6)]) for i in range(70)]
-    rows += [(i, rows[3][1]) for i in range(70, 90)] + [(90, None), (91, [1.0, None]), (92, [float("nan")] * 6), (93, [float("inf")] * 6)]
+    rows += [(i, rows[3][1]) for i in range(70, 90)] + [(90, None), (91, [1.0, None]), (92, [float("nan")] * 6), (93, [float("inf")] * 6), (None, [1.0] * 6)]
     vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
     whole = {i: np.floor(64 * np.array(v)).astype(int) for i, v in rows[:90]}
     expected = []
