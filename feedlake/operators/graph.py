@@ -47,3 +47,24 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
     else:
         raise RuntimeError(f"components did not converge in {max_rounds} rounds")
     return nodes.join(labels, "node").select("node", F.col("label").alias("component"))
+
+
+def least_costs(links: DataFrame, src: str = "src", dst: str = "dst", cost: str = "cost") -> DataFrame:
+    """(src, dst, cost): the cheapest way along directed links from each node to every other that it reaches.
+
+    Costs are not negative.  Each turn lengthens by one link only the ways
+    found or improved in the turn before, so the work follows the pairs that
+    still change, and ends when none does.
+    """
+    spark = links.sparkSession
+    checkpoint_root(spark)
+    steps = links.where(F.col(src) != F.col(dst)).groupBy(F.col(src).alias("src"), F.col(dst).alias("dst")).agg(F.min(cost).alias("cost")).checkpoint()
+    onward = steps.select(F.col("src").alias("dst"), F.col("dst").alias("_next"), F.col("cost").alias("_step"))
+    best = latest = steps
+    while not latest.isEmpty():
+        longer = latest.join(onward, "dst").where("src != _next").groupBy("src", F.col("_next").alias("dst")).agg(
+            F.min(F.col("cost") + F.col("_step")).alias("cost"))
+        known = best.select("src", "dst", F.col("cost").alias("_known"))
+        latest = longer.join(known, ["src", "dst"], "left").where("_known IS NULL OR cost < _known").select("src", "dst", "cost").checkpoint()
+        best = best.join(latest, ["src", "dst"], "left_anti").unionByName(latest).checkpoint()
+    return best

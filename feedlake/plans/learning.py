@@ -1,6 +1,6 @@
-"""Learning jobs over the marts: a one-hour-ahead bike forecast and an arrival-time correction.
+"""Learning jobs over the marts: a one-hour-ahead bike forecast, an arrival-time correction and groups of bike stations.
 
-Both hold out the last day of the data for scoring and train on the rest.
+The first two hold out the last day of the data for scoring and train on the rest.
 Training and scoring are distributed Spark jobs: features are built with
 joins and windows, the forecast is a ``pyspark.ml`` linear regression, and
 the correction model is a grouped median.
@@ -11,7 +11,9 @@ from __future__ import annotations
 import math
 
 from pyspark.ml import Pipeline
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,6 +25,9 @@ from feedlake.sources.raw import read_feed
 
 # Lead-time buckets (seconds before the predicted arrival) for the correction table.
 LEAD_EDGES = [0, 120, 300, 600, 1200, 1800, 3600]
+STATION_GROUPS = 4
+# k-means may end in a poor grouping, so it starts from this many random choices and the best result counts.
+GROUPING_STARTS = 12
 # Predicted times before this year are placeholders, not predictions.
 FIRST_USABLE_YEAR = 2000
 
@@ -164,3 +169,42 @@ def arrivals_prediction_accuracy(spark: SparkSession, raw_dir: str) -> DataFrame
         F.avg("error_seconds").alias("mean_error_seconds"),
         F.max(F.abs("error_seconds")).alias("max_abs_error_seconds"),
     )
+
+
+def station_profiles(fact: DataFrame) -> DataFrame:
+    """(station_id, profile): mean share of docks with a bike at each UTC hour of day; an hour without rows takes the station's mean."""
+    full = fact.where("time_id IS NOT NULL AND total_docks > 0").select(
+        "station_id", (F.col("time_id") % 100).alias("hour"), (F.col("bikes") / F.col("total_docks")).alias("fullness"))
+    by_hour = [F.coalesce(F.avg(F.when(F.col("hour") == h, F.col("fullness"))), F.avg("fullness")) for h in range(24)]
+    return full.groupBy("station_id").agg(F.array(*by_hour).alias("profile")).where("profile[0] IS NOT NULL")
+
+
+def group_profiles(profiles: DataFrame, groups: int = STATION_GROUPS) -> DataFrame:
+    """Group stations by k-means over their profiles; with fewer distinct profiles than groups, each is a group."""
+    profiles = materialise(profiles)
+    # Each distinct profile takes part once, with its number of stations as weight: k-means can't start from equal centres.
+    distinct = materialise(profiles.groupBy("profile").agg(F.count("*").alias("weight")).withColumn("features", array_to_vector("profile")))
+    if distinct.limit(groups + 1).count() <= groups:
+        numbered = distinct.withColumn("group_id", F.row_number().over(Window.orderBy("profile")))
+    else:
+        models = [
+            KMeans(k=groups, seed=seed, initMode="random", maxIter=100, tol=0.0, weightCol="weight").fit(distinct) for seed in range(GROUPING_STARTS)
+        ]
+        best = min(models, key=lambda m: m.summary.trainingCost)
+        numbered = best.transform(distinct).withColumn("group_id", F.col("prediction") + 1)
+    grouped = profiles.join(numbered.select("profile", "group_id"), "profile")
+    means = grouped.groupBy("group_id").agg(F.count("*").alias("stations"), F.array(*[F.avg(F.col("profile")[h]) for h in range(24)]).alias("mean"))
+    apart = F.zip_with("profile", "mean", lambda x, y: (x - y) * (x - y))
+
+    def total(values):
+        return F.aggregate(values, F.lit(0.0), lambda s, x: s + x)
+
+    return grouped.join(means, "group_id").select(
+        "station_id", "group_id", "stations", F.sqrt(total(apart)).alias("distance"), (total(F.col("profile")) / 24).alias("mean_fullness"))
+
+
+def bike_station_groups(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Groups of bike stations that fill and empty alike through the day."""
+    ensure_utc(spark)
+    fact = bikes.fact_bike(bikes.bike_readings(read_feed(spark, raw_dir, "bikepoint")))
+    return group_profiles(station_profiles(fact))

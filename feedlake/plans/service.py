@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedlake.operators.graph import least_costs
 from feedlake.operators.intervals import covered_hours
 from feedlake.operators.sequences import consecutive_pairs
 from feedlake.plans.reports import latest_predictions, status_episodes
@@ -12,6 +13,10 @@ from feedlake.session import ensure_utc, materialise
 from feedlake.sources.raw import read_feed
 
 DAY_SECONDS = 86400
+# A vehicle that is longer on its way from one stop to the next has paused or missed stops.
+LONGEST_RUN_SECONDS = 3600
+# Predicted times before this year are placeholders, not predictions.
+FIRST_USABLE_YEAR = 2000
 
 
 def _snapshot_hours(raw: DataFrame) -> DataFrame:
@@ -86,3 +91,22 @@ def vanished_visits(spark: SparkSession, raw_dir: str) -> DataFrame:
     return visits.where("missing_at < expected_arrival").select(
         "id", "naptan_id", "line_id", "vehicle_id", "last_seen", "missing_at", "expected_arrival", left.alias("due_in_seconds")
     )
+
+
+def link_times(visits: DataFrame) -> DataFrame:
+    """(from_stop, to_stop, seconds): mean time that vehicles take from one stop to the next one they call at."""
+    usable = visits.where("naptan_id IS NOT NULL AND line_id IS NOT NULL AND vehicle_id IS NOT NULL").where(
+        F.year("expected_arrival") >= FIRST_USABLE_YEAR)
+    pairs = consecutive_pairs(usable, ["vehicle_id", "line_id"], "expected_arrival", "id", ["naptan_id"])
+    seconds = (F.unix_micros("cur_expected_arrival") - F.unix_micros("prev_expected_arrival")) / 1e6
+    runs = pairs.select(F.col("prev_naptan_id").alias("from_stop"), F.col("cur_naptan_id").alias("to_stop"), seconds.alias("seconds"))
+    return runs.where((F.col("from_stop") != F.col("to_stop")) & (F.col("seconds") <= LONGEST_RUN_SECONDS)).groupBy(
+        "from_stop", "to_stop").agg(F.avg("seconds").alias("seconds"))
+
+
+def stop_journey_times(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The quickest journey between every two stops, changing vehicles and lines on the way, beside the direct link's time."""
+    ensure_utc(spark)
+    links = materialise(link_times(latest_predictions(read_feed(spark, raw_dir, "arrivals"))))
+    journeys = least_costs(links, "from_stop", "to_stop", "seconds").toDF("from_stop", "to_stop", "seconds")
+    return journeys.join(links.withColumnRenamed("seconds", "direct_seconds"), ["from_stop", "to_stop"], "left")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from feedlake.operators.graph import connected_components
+from feedlake.operators.graph import connected_components, least_costs
 
 
 def _brute(edges):
@@ -41,3 +41,23 @@ def test_components_match_brute_force(spark):
     df = spark.createDataFrame(edges, "src string, dst string")
     got = {r.node: r.component for r in connected_components(df).collect()}
     assert got == _brute(edges)
+
+
+def test_least_costs_match_all_ways(spark):
+    dice = random.Random(4)
+    nodes = [f"n{i}" for i in range(14)]
+    links = [(dice.choice(nodes[:11]), dice.choice(nodes), float(dice.randrange(0, 50))) for _ in range(30)]
+    links += [("p", "q", 1.0), ("q", "r", 2.0), ("p", "r", 9.0)]
+    names = sorted({n for a, b, _ in links for n in (a, b)})
+    best = {}
+    for a, b, c in links:
+        if a != b:
+            best[a, b] = min(c, best.get((a, b), c))
+    for via in names:
+        for a in names:
+            for b in names:
+                if a != b and (a, via) in best and (via, b) in best:
+                    best[a, b] = min(best.get((a, b), float("inf")), best[a, via] + best[via, b])
+    found = least_costs(spark.createDataFrame(links, "src string, dst string, cost double"))
+    assert {(r.src, r.dst): r.cost for r in found.collect()} == best
+    assert least_costs(spark.createDataFrame([], "src string, dst string, cost double")).collect() == []
