@@ -121,17 +121,27 @@ def top_scores(queries: DataFrame, vectors: DataFrame, k: int = 20, key: str = "
     c = pack_blocks(whole_vectors(vectors, key, vector, scale), block_rows, "vector-blocks")
     if q.isEmpty():
         return spark.createDataFrame([], "query_id long, rank int, id long, score long")
-    # Each block of queries is copied once for each block of candidates; both meet under the latter's number.
     last = c.agg(F.max("block")).first()[0]
-    copies = q.select(F.col("block").alias("q_block"), F.struct("ids", "width", "v").alias("q"), F.explode(F.sequence(F.lit(0), F.lit(last))).alias("block"))
-    grid = copies.join(c.select("block", F.struct("ids", "width", "v").alias("c")), "block")
+    candidates = c.select("block", F.struct("ids", "width", "v").alias("c"))
+
+    def grid(blocks: DataFrame, *cuts: str) -> DataFrame:
+        """Every block of queries beside every block of candidates.
+
+        Each block of queries is copied once for each block of candidates; both meet under the latter's number.  The copies
+        are far larger than the table they come from, by which Spark would judge them fit to be gathered and broadcast.
+        """
+        every = F.explode(F.sequence(F.lit(0), F.lit(last)))
+        # The few blocks may lie in one file, and one task would make all copies.
+        spread = blocks.repartition(spark.sparkContext.defaultParallelism)
+        copies = spread.select(F.struct("ids", "width", "v").alias("q"), *cuts, every.alias("block"))
+        return copies.hint("merge").join(candidates, "block").select("q", "c", *cuts)
 
     def k_best(scores: DataFrame) -> DataFrame:
         place = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
         return scores.withColumn("rank", place).where(F.col("rank") <= k)
 
-    cutoffs = k_best(grid.select("q", "c").mapInArrow(_meet(k, False), form)).where(F.col("rank") == k)
-    by_block = q.select(F.col("block").alias("q_block"), F.explode("ids").alias("query_id")).join(cutoffs, "query_id").groupBy("q_block").agg(
+    cutoffs = k_best(grid(q).mapInArrow(_meet(k, False), form)).where(F.col("rank") == k)
+    by_block = q.select("block", F.explode("ids").alias("query_id")).join(cutoffs, "query_id").groupBy("block").agg(
         F.collect_list("query_id").alias("cut_ids"), F.collect_list("score").alias("cuts"))
-    known = grid.join(store(by_block, "cutoffs"), "q_block", "left").select("q", "c", "cut_ids", "cuts")
+    known = grid(q.join(store(by_block, "cutoffs"), "block", "left"), "cut_ids", "cuts")
     return k_best(known.mapInArrow(_meet(k, True), form)).select("query_id", "rank", "id", "score")

@@ -92,6 +92,16 @@ def test_top_scores_agree_with_all_scores(spark):
     assert sorted(map(tuple, found.collect())) == sorted(expected)
 
 
+def test_copies_of_query_blocks_are_not_broadcast(spark):
+    vectors = spark.createDataFrame([(i, [float(i % 7), 1.0]) for i in range(200)], "vec_id long, embedding array<double>")
+    found = topk.top_scores(vectors.where("vec_id % 2 = 0"), vectors, k=3, block_rows=16)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [block" in plan
+    # The cutoffs may be: they are a few numbers for each query.
+    assert "BroadcastHashJoin [block" not in plan.split("SortMergeJoin [block")[0]
+    assert found.count() == 300
+
+
 def test_mix_meets_targets_and_repeats_itself(spark):
     rows = [(i, " ".join(["w"] * (i % 17)), s) for i, s in enumerate(["big"] * 500 + ["mid"] * 90 + ["tiny"] * 5 + [None] * 60)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
