@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from feedlake.marts import MART_TABLES
 from feedlake.operators.keyjoin import rows_with_unseen_keys
+from feedlake.session import new_work_dir
 from feedlake.sinks.lake import read_if_exists
 from feedlake.sources.raw import FEEDS
 from feedlake.streaming.lake import LakeBatchWriter, run_until_caught_up
@@ -49,6 +50,18 @@ def announce_files(landed: DataFrame, work_dir: str, feed: str) -> None:
     files.write.mode("append").parquet(path)
 
 
+def rows_of_listed_files(rows: DataFrame, listed: DataFrame) -> DataFrame:
+    """The rows whose snapshot file is listed.
+
+    Data files seldom hold rows of other snapshot files.  Those are listed instead and stored, so that Spark knows how
+    few they are and doesn't shuffle all rows to leave them out.
+    """
+    spark, others = rows.sparkSession, f"{new_work_dir(rows.sparkSession, 'unlisted')}/files"
+    named = rows.where("snapshot_file IS NOT NULL")
+    named.select("snapshot_file").distinct().join(listed, "snapshot_file", "left_anti").write.parquet(others)
+    return named.join(spark.read.schema("snapshot_file string").parquet(others), "snapshot_file", "left_anti")
+
+
 class ManifestBatchWriter:
     """``foreachBatch`` function loading the files behind new manifest rows into the lake."""
 
@@ -63,7 +76,7 @@ class ManifestBatchWriter:
             paths = [r[0] for r in listed.select(F.explode("stored_in")).distinct().collect()]
             if paths:
                 rows = batch.sparkSession.read.schema(raw_table_schema(self.feed)).parquet(*paths)
-                self.load(rows.join(listed.select("snapshot_file"), "snapshot_file", "left_semi"), epoch_id)
+                self.load(rows_of_listed_files(rows, listed), epoch_id)
         finally:
             listed.unpersist()
 

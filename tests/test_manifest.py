@@ -7,7 +7,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import functions as F
 
 from feedlake.streaming.lake import stored_counts, stored_without_id
-from feedlake.streaming.manifest import announce_files, file_contributions, refresh_from_manifest
+from feedlake.streaming.manifest import announce_files, file_contributions, refresh_from_manifest, rows_of_listed_files
 from feedlake.streaming.sources import raw_table_schema
 
 T0 = datetime(2026, 3, 2, 10)
@@ -75,3 +75,17 @@ def test_a_run_stopped_between_origins_and_rows_is_completed(spark, scratch, mon
     refresh_from_manifest(spark, scratch)
     files, _, fact = state(spark, scratch)
     assert sum(f[4] for f in files) == len(fact) == 5
+
+
+def test_rows_of_listed_files_are_not_shuffled(spark):
+    rows = spark.range(20_000).selectExpr("if(id = 5, null, concat('f', id)) AS snapshot_file", "id AS n")
+    listed = rows.where("n <> 7 AND n <> 5").select("snapshot_file")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20k")
+    try:
+        found = rows_of_listed_files(rows, listed)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert found.count() == 19_998 and found.where("n IN (5, 7)").isEmpty()
