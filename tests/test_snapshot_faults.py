@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from feedlake.functions.jsontext import json_body_kind
 from feedlake.plans.inventory import exact_values
+from feedlake.sources import snapshots
 from feedlake.sources.snapshots import quarantine_corrupt, read_snapshots
 
 
@@ -47,3 +48,11 @@ def test_hashes_tell_nulls_apart(spark):
     df = spark.createDataFrame([("x", None, None), (None, "x", None), ("x", None, []), ("x", None, [(None, "y")]), ("x", None, [("y", None)])],
                                "a string, b string, c array<struct<k: string, v: string>>")
     assert df.select(F.xxhash64(*exact_values(df, df.columns)).alias("h")).distinct().count() == 5
+
+
+def test_a_file_report_lists_the_folder_once_for_texts(spark, scratch, monkeypatch):
+    save(scratch, "arrivals_20260302_100000.json", '[{"id": "a"}]')
+    listed, read_texts = [], snapshots.file_texts
+    monkeypatch.setattr(snapshots, "file_texts", lambda *args: listed.append(args) or read_texts(*args))
+    assert [(r.status, r.n_elements) for r in snapshots.file_report(spark, scratch, "arrivals").collect()] == [("ok", 1)]
+    assert len(listed) == 1
