@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from pathlib import Path
 
 import pytest
@@ -44,6 +45,13 @@ def test_body_is_one_json_value(spark, body, kind):
     assert spark.createDataFrame([(body,)], "b string").select(json_body_kind("b")).first()[0] == kind
 
 
+def test_a_long_run_of_spaces_is_judged_quickly(spark):
+    body = "[" + " " * 400_000 + "1]"
+    began = time.monotonic()
+    assert spark.createDataFrame([(body,)], "b string").select(json_body_kind("b")).first()[0] == "array"
+    assert time.monotonic() - began < 30
+
+
 def test_hashes_tell_nulls_apart(spark):
     df = spark.createDataFrame([("x", None, None), (None, "x", None), ("x", None, []), ("x", None, [(None, "y")]), ("x", None, [("y", None)])],
                                "a string, b string, c array<struct<k: string, v: string>>")
