@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from feedlake.functions.jsontext import json_body_kind
 from feedlake.plans.inventory import exact_values
 from feedlake.sources import snapshots
+from feedlake.sources.history import feed_history
 from feedlake.sources.snapshots import quarantine_corrupt, read_snapshots
 
 
@@ -64,3 +65,14 @@ def test_a_file_report_lists_the_folder_once_for_texts(spark, scratch, monkeypat
     monkeypatch.setattr(snapshots, "file_texts", lambda *args: listed.append(args) or read_texts(*args))
     assert [(r.status, r.n_elements) for r in snapshots.file_report(spark, scratch, "arrivals").collect()] == [("ok", 1)]
     assert len(listed) == 1
+
+
+def test_saved_files_are_read_once_for_records_and_corrupt_files(spark, scratch):
+    save(scratch, "arrivals_20260302_100000.json", '[{"id": "a"}, {"id": "b"}]')
+    save(scratch, "arrivals_20260302_101500.json", '[{"id": "c"')  # deliberately cut off
+    save(scratch, "arrivals_20260302_103000.json", '{"id": "d"}')
+    history, files = feed_history(spark, None, scratch, "arrivals")
+    assert sorted(r.id for r in history.collect()) == ["a", "b", "d"]
+    assert [(r.snapshot_file[-20:], r.chars) for r in files.corrupt_files.collect()] == [("20260302_101500.json", 11)]
+    # Neither reads the snapshot files again.
+    assert not [f for f in [*history.inputFiles(), *files.corrupt_files.inputFiles()] if f.endswith(".json")]
