@@ -12,11 +12,12 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedlake.marts import MART_TABLES
 from feedlake.marts.build import persisted_mart
 from feedlake.session import ensure_utc
-from feedlake.sinks.lake import read_stored, table_location, with_row_id
+from feedlake.sinks.lake import distinct_by_start, flag_unseen, read_stored, table_location
 from feedlake.sinks.replace import discard_staged, put_in_place, stage_table
 
 log = logging.getLogger(__name__)
@@ -35,13 +36,14 @@ def repair_table(spark: SparkSession, current: DataFrame, path: str, feed: str,
     """Keep only the stored rows that ``current``, the table as all history gives it, has; one for each id.
 
     Rows that a load has yet to add are not added.  A table with nothing to
-    take out and no file to merge stays untouched.
+    take out and no file to merge stays untouched.  The kept rows are taken
+    from ``current``, so of the stored table only the ids are shuffled.
     """
     stored = read_stored(spark, path)
     if stored is None:
         return RepairCount(feed, table, 0, 0, 0)
-    right = with_row_id(current).select("id")
-    staged = stage_table(stored.dropDuplicates(["id"]).join(right, "id", "left_semi").select(*stored.columns), path)
+    right = flag_unseen(spark, distinct_by_start(current), path).filter(~F.col("_new"))
+    staged = stage_table(right.select(*stored.columns), path, deal=False)
     kept = spark.read.schema(stored.schema).parquet(staged)
     before, after = stored.count(), kept.count()
     if before == after and len(stored.inputFiles()) <= len(kept.inputFiles()):

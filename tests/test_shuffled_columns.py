@@ -6,7 +6,9 @@ import contextlib
 import io
 import re
 
+from feedlake.sinks import repair
 from feedlake.sinks.lake import append_unseen, distinct_ids, read_stored
+from feedlake.sinks.replace import stage_table
 
 
 def shuffled_columns(df) -> list[str]:
@@ -31,3 +33,18 @@ def test_rows_that_share_an_id_are_stored_once(spark, scratch):
     assert (again.batch_rows, again.new_rows) == (3, 1)
     stored = read_stored(spark, f"{scratch}/t").select("a", "b", "c").collect()
     assert sorted(map(tuple, stored), key=str) == sorted([(None, "x", 1), ("y", "z", 2), (None, None, None)], key=str)
+
+
+def test_repair_shuffles_no_whole_ids(spark, scratch, monkeypatch):
+    rows = spark.createDataFrame([("a", 1), ("b", 2)], "name string, n int")
+    append_unseen(spark, rows, f"{scratch}/t", "feed", "t")
+    staged = []
+
+    def noting(df, *args, **kwargs):
+        staged.append(df)
+        return stage_table(df, *args, **kwargs)
+
+    monkeypatch.setattr(repair, "stage_table", noting)
+    assert repair.repair_table(spark, rows.where("n = 1"), f"{scratch}/t", "feed", "t").kept_rows == 1
+    columns = [re.sub(r"#\d+L?", "", c).split(", ") for c in shuffled_columns(staged[0])]
+    assert ["name", "n", "_start"] in columns and not any("id" in c for c in columns)
