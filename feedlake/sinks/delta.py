@@ -24,7 +24,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from feedlake.functions.times import hour_key, iso_instant
@@ -32,7 +32,7 @@ from feedlake.marts import MART_TABLES, arrivals, bikes, status
 from feedlake.operators.dedupe import earliest_per_key
 from feedlake.session import ensure_utc
 from feedlake.sinks.lake import (
-    WITHDRAWN, distinct_ids, read_if_exists, read_stored, shared_ids, table_location, unseen_rows, without_ids, without_withdrawn_days,
+    WITHDRAWN, distinct_by_start, distinct_ids, flag_unseen, read_if_exists, read_stored, table_location, unseen_rows, without_ids, without_withdrawn_days,
 )
 from feedlake.sinks.replace import discard_staged, put_in_place, stage_table
 
@@ -52,11 +52,18 @@ class DeltaCount:
 
 @dataclass(frozen=True)
 class Derivation:
-    """A refined table: the history it comes from, the columns whose values its rows depend on together, and the step between."""
+    """A refined table: the history it comes from, the columns whose values its rows depend on together, and the step between.
+
+    Where the tables of a history have their first steps in common, ``base`` does these and ``table`` the rest.
+    """
 
     history: str
     keys: list[str]
-    refine: Callable[[DataFrame], DataFrame]
+    table: Callable[[DataFrame], DataFrame]
+    base: Callable[[DataFrame], DataFrame] | None = None
+
+    def refine(self, history: DataFrame) -> DataFrame:
+        return self.table(history if self.base is None else self.base(history))
 
 
 def _valid(properties: DataFrame) -> DataFrame:
@@ -65,9 +72,9 @@ def _valid(properties: DataFrame) -> DataFrame:
 
 DERIVATIONS = {
     "bikepoint": {
-        "dim_station": Derivation("properties", ["station_id"], lambda rows: bikes.dim_station(_valid(rows))),
-        "dim_time": Derivation("properties", ["hour"], lambda rows: bikes.dim_time(_valid(rows))),
-        "fact_bike": Derivation("properties", ["station_id", "time_id"], lambda rows: bikes.fact_bike(_valid(rows))),
+        "dim_station": Derivation("properties", ["station_id"], bikes.dim_station, _valid),
+        "dim_time": Derivation("properties", ["hour"], bikes.dim_time, _valid),
+        "fact_bike": Derivation("properties", ["station_id", "time_id"], bikes.fact_bike, _valid),
     },
     "arrivals": {
         "dim_vehicle": Derivation("vehicles", ["vehicle_id"], arrivals.dim_vehicle),
@@ -175,16 +182,19 @@ def refresh_table(spark: SparkSession, feed: str, table: str, new: DataFrame, hi
         after.unpersist()
         if before is not None:
             before.unpersist()
-    return derive_again(spark, feed, table, history.unionByName(new), path)
+    return replace_table(spark, feed, table, derive.refine(history.unionByName(new)), path)
 
 
-def derive_again(spark: SparkSession, feed: str, table: str, history: DataFrame, path: str) -> DeltaCount:
-    """Replace a stored table with what its whole history gives, unless that is what it holds."""
+def replace_table(spark: SparkSession, feed: str, table: str, rows: DataFrame, path: str) -> DeltaCount:
+    """Replace a stored table with these rows, which its whole history gives, unless that is what it holds.
+
+    The rows that stay are counted while they are written, so the new ids aren't shuffled for it.
+    """
     stored = read_stored(spark, path)
-    staged = stage_table(distinct_ids(DERIVATIONS[feed][table].refine(history)), path, deal=False)
-    now = spark.read.schema(stored.schema).parquet(staged)
-    had, total = stored.count(), now.count()
-    kept = shared_ids(now, stored)
+    seen = Observation()
+    flagged = flag_unseen(spark, distinct_by_start(rows), path).observe(seen, F.count_if(~F.col("_new")).alias("kept"))
+    staged = stage_table(flagged.select(*rows.columns, "id"), path, deal=False)
+    had, total, kept = stored.count(), spark.read.schema(stored.schema).parquet(staged).count(), seen.get["kept"]
     if had == total == kept:
         discard_staged(spark, staged)
     else:
@@ -200,12 +210,25 @@ def withdraw_days(spark: SparkSession, lake_root: str, days: Iterable[dt.date])
     """
     ensure_utc(spark)
     spark.createDataFrame([(d,) for d in days], "capture_day date").write.mode("append").parquet(f"{lake_root}/{WITHDRAWN}")
-    tables = [(f, t, table_location(lake_root, f, t)) for f, names in MART_TABLES.items() for t in names]
-    counts = []
-    for feed, table, path in tables:
-        history = read_history(spark, lake_root, feed, DERIVATIONS[feed][table].history)
-        if history is not None and read_stored(spark, path) is not None:
-            counts.append(derive_again(spark, feed, table, history, path))
+    return [count for feed in MART_TABLES for count in _replace_feed(spark, feed, lake_root)]
+
+
+def _replace_feed(spark: SparkSession, feed: str, lake_root: str) -> list[DeltaCount]:
+    """Derive a feed's stored tables again; what they have in common is computed once."""
+    counts, bases = [], {}
+    try:
+        for table in MART_TABLES[feed]:
+            derive, path = DERIVATIONS[feed][table], table_location(lake_root, feed, table)
+            history = read_history(spark, lake_root, feed, derive.history)
+            if history is None or read_stored(spark, path) is None:
+                continue
+            if derive.base is not None and derive.history not in bases:
+                bases[derive.history] = derive.base(history).persist(StorageLevel.MEMORY_AND_DISK)
+            rows = derive.table(bases.get(derive.history, history))
+            counts.append(replace_table(spark, feed, table, rows, path))
+    finally:
+        for base in bases.values():
+            base.unpersist()
     return counts
 
 

@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedlake.plans.loads import load_marts, read_raw_feeds
-from feedlake.sinks.delta import record_history, refresh_lake_delta, withdraw_days
+from feedlake.sinks.delta import DeltaCount, record_history, refresh_lake_delta, replace_table, withdraw_days
+from feedlake.sinks.lake import append_unseen, read_stored
 from tests.test_repair import stored_tables
 
 
@@ -56,3 +57,13 @@ def test_withdrawn_day_leaves_what_the_other_days_give(spark, data_root, scratch
     # Neither a load of all rows nor a refresh brings the day back.
     assert all(c.new_rows == 0 for c in load_marts(spark, feeds, f"{scratch}/lake"))
     assert all(c.added_rows == c.removed_rows == 0 for c in refresh_lake_delta(spark, feeds, f"{scratch}/lake"))
+
+
+def test_replaced_table_counts_rows_that_come_go_and_stay(spark, scratch):
+    path, schema = f"{scratch}/t", "name string, n int"
+    append_unseen(spark, spark.createDataFrame([("a", 1), ("b", 2), ("c", 3)], schema), path, "feed", "t")
+    rows = spark.createDataFrame([("b", 2), ("b", 2), ("c", 3), ("d", 4), ("e", None)], schema)
+    assert replace_table(spark, "feed", "t", rows, path) == DeltaCount("feed", "t", 2, 1, 2)
+    files = read_stored(spark, path).inputFiles()
+    assert replace_table(spark, "feed", "t", rows, path) == DeltaCount("feed", "t", 0, 0, 4)
+    assert read_stored(spark, path).inputFiles() == files
